@@ -19,6 +19,7 @@ from tidewater.functions.timestamps import ISO_INSTANT_PATTERN
 ARRAY_MARK = "[]"
 # Value kinds in the order that breaks ties when choosing a column type.
 KIND_ORDER = ("bigint", "double", "boolean", "timestamp", "string")
+_NODE_ARRAY = "array<struct<segs:array<string>,poss:array<int>,v:variant,done:boolean>>"
 
 
 def variant_depth(df: DataFrame, v: str) -> int:
@@ -58,7 +59,7 @@ def walk(df: DataFrame, v: str, depth: int | None = None) -> DataFrame:
         F.lit(False).alias("done"),
     )
     cur = df.withColumn("_n", node).drop(v)
-    for _ in range(depth):
+    for level in range(depth):
         n = F.col("_n")
         segs, poss, val = n["segs"], n["poss"], n["v"]
         obj_children = F.transform(
@@ -81,12 +82,16 @@ def walk(df: DataFrame, v: str, depth: int | None = None) -> DataFrame:
         )
         self_done = F.struct(segs.alias("segs"), poss.alias("poss"), val.alias("v"), F.lit(True).alias("done"))
         children = F.coalesce(obj_children, arr_children)
-        step = F.when(n["done"], F.array(n)).otherwise(
-            F.when(children.isNull(), F.array(self_done)).otherwise(F.concat(F.array(self_done), children))
-        )
+        if level == 0:
+            # The root record itself is not a node; only its entries or elements are.
+            step = F.coalesce(children, F.array().cast(_NODE_ARRAY))
+        else:
+            step = F.when(n["done"], F.array(n)).otherwise(
+                F.when(children.isNull(), F.array(self_done)).otherwise(F.concat(F.array(self_done), children))
+            )
         cur = cur.withColumn("_n", F.explode(step))
     val = F.col("_n.v")
-    return cur.where(F.size("_n.segs") > 0).select(
+    return cur.select(
         *[c for c in cur.columns if c != "_n"],
         F.col("_n.segs").alias("segs"),
         F.col("_n.poss").alias("poss"),

@@ -123,16 +123,17 @@ def exclusive_running_max(
     """
     spark = df.sparkSession
     n = partitions or max(spark.sparkContext.defaultParallelism, 1)
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    local_w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local", F.max(value).over(local_w))
-    part_max = ranged.groupBy("_pid").agg(F.max(value).alias("_pmax"))
-    before_w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = part_max.select("_pid", F.max("_pmax").over(before_w).alias("_before"))
+    pid, local, before = "_rm_pid", "_rm_local", "_rm_before"
+    ranged = df.repartitionByRange(n, *order).withColumn(pid, F.spark_partition_id())
+    local_w = Window.partitionBy(pid).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    with_local = ranged.withColumn(local, F.max(value).over(local_w))
+    part_max = ranged.groupBy(pid).agg(F.max(value).alias("_rm_pmax"))
+    before_w = Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = part_max.select(pid, F.max("_rm_pmax").over(before_w).alias(before))
     return (
-        local.join(F.broadcast(offsets), "_pid", "left")
-        .withColumn(out, F.greatest(F.col("_before"), F.col("_local")))
-        .drop("_pid", "_local", "_before")
+        with_local.join(F.broadcast(offsets), pid, "left")
+        .withColumn(out, F.greatest(F.col(before), F.col(local)))
+        .drop(pid, local, before)
     )
 
 
