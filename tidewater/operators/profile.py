@@ -22,7 +22,8 @@ def _as_text(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.TimestampNTZType):
         return F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     if isinstance(dtype, T.DecimalType):
-        return F.format_string(f"%.{dtype.scale}f", c)
+        # Decimal text keeps the column's scale (two places for decimal(14,2)).
+        return c.cast("string")
     if isinstance(dtype, T.BooleanType):
         return F.when(c, F.lit("true")).when(~c, F.lit("false"))
     return c.cast("string")

@@ -29,7 +29,7 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,10 +57,10 @@ def add_lineage(df: DataFrame, load_id: str, key: Sequence[str] | None = None,
     data_cols = [c for c in df.columns if c not in (LOAD_ID, ROW_ID)]
     stamped = df.select(*data_cols).withColumn(LOAD_ID, F.lit(load_id))
     if key:
-        parts = [F.col(k).cast("string") for k in key]
         if history:
-            parts.append(F.col(merges.VALID_FROM).cast("string"))
-        return stamped.withColumn(ROW_ID, F.sha2(F.to_json(F.array(*parts)), 256))
+            parts = [F.col(k).cast("string") for k in key] + [F.col(merges.VALID_FROM).cast("string")]
+            return stamped.withColumn(ROW_ID, F.sha2(F.to_json(F.array(*parts)), 256))
+        return stamped.withColumn(ROW_ID, keyed_row_id(stamped, key))
     fp = row_fingerprint(df, data_cols)
     stamped = stamped.withColumn("_fp", fp).withColumn("_part", F.spark_partition_id())
     w = Window.partitionBy("_fp", "_part").orderBy("_fp")
@@ -74,6 +74,12 @@ class WriteResult:
     table: str
     disposition: str
     rows: int
+    max_value: object = None
+
+
+def keyed_row_id(df: DataFrame, key: Sequence[str]) -> Column:
+    """The row id of a merged row: a hash of its key."""
+    return F.sha2(F.to_json(F.array(*[F.col(k).cast("string") for k in key])), 256)
 
 
 class Destination:
@@ -136,8 +142,9 @@ class Destination:
         strategy: str | None = None,
         as_of=None,
         full_snapshot: bool = False,
+        observe_max: str | None = None,
     ) -> WriteResult:
-        """Write one batch by disposition and return the rows staged."""
+        """Write one batch by disposition; return the rows staged (and a column's maximum)."""
         if disposition == "skip":
             return WriteResult(table, disposition, 0)
         if disposition not in ("append", "replace", "merge"):
@@ -145,7 +152,10 @@ class Destination:
         self._ensure_dataset(dataset)
         load_id = load_id or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         obs = Observation(f"rows_{dataset}_{table}_{load_id}".replace(".", "_"))
-        observed = batch.observe(obs, F.count(F.lit(1)).alias("rows"))
+        metrics = [F.count(F.lit(1)).alias("rows")]
+        if observe_max:
+            metrics.append(F.max(observe_max).alias("max_value"))
+        observed = batch.observe(obs, *metrics)
         path = self.path(dataset, table)
         if disposition == "merge":
             self._merge(observed, dataset, table, load_id, key, strategy or "delete-insert", as_of, full_snapshot)
@@ -164,7 +174,40 @@ class Destination:
             writer.parquet(path)
             partitioned = True
         self._register(dataset, table, partitioned)
-        return WriteResult(table, disposition, int(obs.get.get("rows", 0)))
+        got = obs.get
+        return WriteResult(table, disposition, int(got.get("rows", 0)), got.get("max_value"))
+
+    def parent_ids(self, batch: DataFrame, key: Sequence[str] | None) -> DataFrame | None:
+        """Row ids of a merged parent batch: their children are replaced by the batch's."""
+        if not key:
+            return None
+        return batch.select(keyed_row_id(batch, key).alias(ROOT_ID)).distinct()
+
+    def write_children(self, children: DataFrame, dataset: str, table: str, parent_disposition: str,
+                       load_id: str, parent_ids: DataFrame | None = None) -> WriteResult:
+        """Write a child table alongside its parent.
+
+        For merged parents every child of a parent in the batch is removed --
+        the ids come from the parent batch, so a parent whose array became
+        empty loses its children -- and the batch's children are inserted.
+        """
+        obs = Observation(f"rows_{dataset}_{table}_{load_id}".replace(".", "_"))
+        stamped = children.observe(obs, F.count(F.lit(1)).alias("rows")).withColumn(LOAD_ID, F.lit(load_id))
+        path = self.path(dataset, table)
+        if parent_disposition == "merge":
+            if self.exists(dataset, table):
+                current = self.read(dataset, table)
+                if parent_ids is not None:
+                    current = current.join(parent_ids, ROOT_ID, "left_anti")
+                merged = current.unionByName(stamped, allowMissingColumns=True)
+            else:
+                merged = stamped
+            merged = merged.checkpoint(eager=True)
+            merged.write.mode("overwrite").parquet(path)
+        else:
+            mode = "dynamic" if parent_disposition == "append" else "static"
+            stamped.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(LOAD_ID).parquet(path)
+        return WriteResult(table, parent_disposition, int(obs.get.get("rows", 0)))
 
     def _clear(self, dataset: str, table: str) -> None:
         """Empty a table this destination wrote, keeping its schema."""
