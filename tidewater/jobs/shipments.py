@@ -213,3 +213,42 @@ def merge_delete_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A batch lacking ``notes`` merged by upsert: batch columns overwrite, ``notes`` kept."""
     return _merged_through_destination(spark, tables_dir, "upsert")
+
+
+_LATEST_ORDER = """updated_at DESC NULLS LAST, extracted_at DESC NULLS LAST, shipment_id DESC NULLS LAST,
+  extract_id DESC NULLS LAST, account_id DESC NULLS LAST, status DESC NULLS LAST,
+  weight_kg DESC NULLS LAST, declared_value DESC NULLS LAST, carrier DESC NULLS LAST,
+  dest_postcode DESC NULLS LAST, is_deleted DESC NULLS LAST, notes DESC NULLS LAST"""
+
+MERGE_DELETE_INSERT_SQL = f"""
+WITH t AS (
+  SELECT * EXCLUDE (extract_id, extracted_at) FROM shipment_extracts
+  WHERE extracted_at < TIMESTAMPTZ '2025-02-15 00:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY {_LATEST_ORDER}) = 1
+), b AS (
+  SELECT * EXCLUDE (extract_id, extracted_at, notes) FROM shipment_extracts
+  WHERE extracted_at >= TIMESTAMPTZ '2025-02-01 00:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY {_LATEST_ORDER}) = 1
+)
+SELECT * FROM t WHERE shipment_id NOT IN (SELECT shipment_id FROM b)
+UNION ALL
+SELECT shipment_id, updated_at, account_id, status, weight_kg, declared_value, carrier, dest_postcode,
+       is_deleted, NULL AS notes FROM b
+"""
+
+MERGE_UPSERT_SQL = f"""
+WITH t AS (
+  SELECT * EXCLUDE (extract_id, extracted_at) FROM shipment_extracts
+  WHERE extracted_at < TIMESTAMPTZ '2025-02-15 00:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY {_LATEST_ORDER}) = 1
+), b AS (
+  SELECT * EXCLUDE (extract_id, extracted_at, notes) FROM shipment_extracts
+  WHERE extracted_at >= TIMESTAMPTZ '2025-02-01 00:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY {_LATEST_ORDER}) = 1
+)
+SELECT t.* FROM t WHERE shipment_id NOT IN (SELECT shipment_id FROM b)
+UNION ALL
+SELECT b.shipment_id, b.updated_at, b.account_id, b.status, b.weight_kg, b.declared_value, b.carrier,
+       b.dest_postcode, b.is_deleted, t.notes
+FROM b LEFT JOIN t USING (shipment_id)
+"""
