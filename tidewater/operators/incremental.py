@@ -59,6 +59,25 @@ def cursor_filter(df: DataFrame, cursor: str, start=None) -> DataFrame:
     return df.where(F.col(cursor) >= bound_literal(df, cursor, start))
 
 
+MARK_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
+def mark_of_max(df: DataFrame, cursor: str) -> Column:
+    """The batch maximum of a cursor as a mark value: UTC text for times, else the value.
+
+    Keeping time marks as canonical text (formatted by Spark in the UTC
+    session) makes them compare, store and match exactly, whatever the time
+    zone of the Python process.
+    """
+    dtype = df.schema[cursor].dataType
+    top = F.max(cursor)
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.date_format(top, MARK_TIME_FORMAT)
+    if isinstance(dtype, T.DateType):
+        return F.date_format(top, "yyyy-MM-dd")
+    return top
+
+
 def high_water_mark(df: DataFrame, cursor: str, previous=None):
     """The mark a batch leaves: the greater of ``previous`` and the batch maximum.
 

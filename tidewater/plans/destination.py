@@ -41,6 +41,7 @@ LOAD_ID, ROW_ID = "_load_id", "_row_id"
 PARENT_ID, ROOT_ID, LIST_IDX = "_parent_id", "_root_id", "_list_idx"
 SYSTEM_COLUMNS = (LOAD_ID, ROW_ID, PARENT_ID, ROOT_ID, LIST_IDX, merges.VALID_FROM, merges.VALID_TO)
 LOADS_TABLE, CURSORS_TABLE, SCHEMAS_TABLE = "_meta_loads", "_meta_cursors", "_meta_schemas"
+SEEN_TABLE = "_meta_seen"
 
 
 def add_lineage(df: DataFrame, load_id: str, key: Sequence[str] | None = None,
@@ -55,6 +56,9 @@ def add_lineage(df: DataFrame, load_id: str, key: Sequence[str] | None = None,
     identical rows is split across tasks.
     """
     data_cols = [c for c in df.columns if c not in (LOAD_ID, ROW_ID)]
+    if ROW_ID in df.columns and not key and not history:
+        # Rows that arrive with their own id (records, child rows) keep it.
+        return df.select(*data_cols, F.lit(load_id).alias(LOAD_ID), ROW_ID)
     stamped = df.select(*data_cols).withColumn(LOAD_ID, F.lit(load_id))
     if key:
         if history:
@@ -112,10 +116,10 @@ class Destination:
     def read(self, dataset: str, table: str) -> DataFrame:
         """Read a table back; the ``_load_id`` partition column stays text."""
         path = self.path(dataset, table)
-        inferred = self.spark.read.parquet(path).schema
+        inferred = self.spark.read.option("mergeSchema", "true").parquet(path).schema
         fields = [T.StructField(f.name, T.StringType() if f.name == LOAD_ID else f.dataType, True)
                   for f in inferred.fields]
-        return self.spark.read.schema(T.StructType(fields)).parquet(path)
+        return self.spark.read.schema(T.StructType(fields)).option("mergeSchema", "true").parquet(path)
 
     # -- writes ------------------------------------------------------------
     def _ensure_dataset(self, dataset: str) -> None:
@@ -142,7 +146,7 @@ class Destination:
         strategy: str | None = None,
         as_of=None,
         full_snapshot: bool = False,
-        observe_max: str | None = None,
+        observe_max: Column | None = None,
     ) -> WriteResult:
         """Write one batch by disposition; return the rows staged (and a column's maximum)."""
         if disposition == "skip":
@@ -153,8 +157,8 @@ class Destination:
         load_id = load_id or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         obs = Observation(f"rows_{dataset}_{table}_{load_id}".replace(".", "_"))
         metrics = [F.count(F.lit(1)).alias("rows")]
-        if observe_max:
-            metrics.append(F.max(observe_max).alias("max_value"))
+        if observe_max is not None:
+            metrics.append(observe_max.alias("max_value"))
         observed = batch.observe(obs, *metrics)
         path = self.path(dataset, table)
         if disposition == "merge":
@@ -270,10 +274,42 @@ class Destination:
         """Record a table's cursor mark (as JSON text) under a load id."""
         if mark is None:
             return
-        text = json.dumps(mark.isoformat() if isinstance(mark, datetime) else mark)
+        text = self._mark_text(mark)
         self._append_meta(dataset, CURSORS_TABLE, [(table, cursor, text, load_id)],
                           "table_name string, cursor_path string, mark string, load_id string")
 
+    @staticmethod
+    def _mark_text(mark) -> str:
+        """Marks are stored as JSON text: canonical UTC text for times, numbers as numbers."""
+        if isinstance(mark, datetime):
+            if mark.tzinfo is not None:
+                mark = mark.astimezone(timezone.utc).replace(tzinfo=None)
+            mark = mark.isoformat(timespec="microseconds")
+        return json.dumps(mark)
+
+    def save_seen(self, dataset: str, table: str, cursor: str, mark, identities: DataFrame, load_id: str) -> None:
+        """Record the identities of rows loaded at ``mark``; they grow by union while it stands."""
+        out = identities.select(
+            F.lit(table).alias("table_name"), F.lit(cursor).alias("cursor_path"),
+            F.lit(self._mark_text(mark)).alias("mark"), F.col("_identity").alias("row_identity"),
+            F.lit(load_id).alias("load_id"),
+        )
+        self._ensure_dataset(dataset)
+        out.write.mode("append").parquet(self.path(dataset, SEEN_TABLE))
+
+    def seen_rows(self, dataset: str, table: str, cursor: str, mark) -> DataFrame:
+        """Identities of rows already loaded at ``mark`` by successful loads (never collected)."""
+        empty = self.spark.createDataFrame([], "_identity string")
+        if not self.exists(dataset, SEEN_TABLE):
+            return empty
+        seen = self.read(dataset, SEEN_TABLE).where(
+            (F.col("table_name") == table) & (F.col("cursor_path") == cursor)
+            & (F.col("mark") == self._mark_text(mark)))
+        if self.exists(dataset, LOADS_TABLE):
+            ok = self.read(dataset, LOADS_TABLE).where(F.col("status") == "success").select("load_id").distinct()
+            seen = seen.join(ok, "load_id", "left_semi")
+        return seen.select(F.col("row_identity").alias("_identity")).distinct()
+
     def last_mark(self, dataset: str, table: str, cursor: str):
         """The latest mark saved by a successful load, as JSON-decoded text (or None)."""
         if not self.exists(dataset, CURSORS_TABLE):

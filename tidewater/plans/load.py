@@ -17,10 +17,11 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from typing import Any, Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tidewater.operators import incremental as inc
-from tidewater.plans.destination import Destination
+from tidewater.plans.destination import Destination, keyed_row_id
 
 
 @dataclass
@@ -36,6 +37,16 @@ class TableLoad:
     initial_value: Any = None
     as_of: Any = None
     children: Callable[[DataFrame], dict[str, DataFrame]] | None = None
+    prepare: Callable[[DataFrame], DataFrame] | None = None
+    identity: Callable[[DataFrame], Column] | None = None
+
+    def row_identity(self, df: DataFrame) -> Column:
+        """What makes two rows the same load of one record: the key, else the whole row."""
+        if self.identity is not None:
+            return self.identity(df)
+        if self.key:
+            return keyed_row_id(df, self.key)
+        return inc.row_fingerprint(df)
 
 
 @dataclass
@@ -63,17 +74,26 @@ _BEARER = re.compile(r"Bearer \S+")
 
 
 def redact(message: str, secrets: Sequence[str] = ()) -> str:
-    """Mask known secret values (longest first), URL passwords and bearer tokens."""
+    """Mask known secret values (longest first), URL passwords and bearer tokens.
+
+    JVM stack frames are dropped; the message lines are kept.
+    """
+    message = "\n".join(line for line in message.splitlines() if not line.lstrip().startswith("at "))
     for s in sorted({s for s in secrets if s and len(s) >= 6}, key=len, reverse=True):
         message = message.replace(s, "***")
     message = _URL_PASSWORD.sub(r"\1:***@", message)
     return _BEARER.sub("Bearer ***", message)
 
 
-def _seen_at_mark(dest: Destination, dataset: str, t: TableLoad, mark) -> DataFrame | None:
-    if mark is None or not dest.exists(dataset, t.name):
-        return None
-    return dest.read(dataset, t.name)
+def error_text(exc: BaseException) -> str:
+    """``Type: message`` of an exception; for JVM errors the Java exception's own line."""
+    java = getattr(exc, "java_exception", None)
+    if java is not None:
+        try:
+            return str(java.toString())
+        except Exception:
+            pass
+    return f"{type(exc).__name__}: {exc}"
 
 
 def load_tables(
@@ -92,60 +112,61 @@ def load_tables(
         return RunReport(pipeline_id, "success", started.isoformat(), _now().isoformat(), 0,
                          None, run_id, load_id, {})
     try:
-        marks: list[tuple[str, str, Any]] = []
+        marks: list[tuple[TableLoad, Any, DataFrame]] = []
         for t in tables:
             if t.disposition == "skip":
                 counts[t.name] = 0
                 continue
-            batch = t.source()
+            raw = t.source()
             previous = None
             if t.cursor:
                 previous = dest.last_mark(dataset, t.name, t.cursor)
                 bound = previous if previous is not None else t.initial_value
-                batch = inc.cursor_filter(batch, t.cursor, bound)
-                seen = _seen_at_mark(dest, dataset, t, previous)
-                if seen is not None:
-                    cols = [c for c in batch.columns]
-                    batch = inc.cursor_boundary_dedup(batch, seen.select(*cols), t.cursor, t.key, previous)
-            if t.children is not None:
+                raw = inc.cursor_filter(raw, t.cursor, bound)
+                if previous is not None:
+                    seen = dest.seen_rows(dataset, t.name, t.cursor, previous)
+                    at_mark = F.col(t.cursor) == inc.bound_literal(raw, t.cursor, previous)
+                    raw = (
+                        raw.withColumn("_identity", t.row_identity(raw))
+                        .join(seen.withColumn("_seen", F.lit(True)), "_identity", "left")
+                        .where(~(at_mark & F.col("_seen").isNotNull()))
+                        .drop("_identity", "_seen")
+                    )
+            staged = t.children is not None or t.prepare is not None
+            if staged:
                 # Parent and child tables derive from one staged copy of the batch.
-                batch = batch.checkpoint(eager=True)
-            result = dest.write(batch, dataset, t.name, t.disposition, load_id, t.key, t.strategy, t.as_of,
-                                observe_max=t.cursor)
+                raw = raw.checkpoint(eager=True)
+            parent = t.prepare(raw) if t.prepare is not None else raw
+            observe = t.cursor if (t.cursor and not staged) else None
+            result = dest.write(parent, dataset, t.name, t.disposition, load_id, t.key, t.strategy, t.as_of,
+                                observe_max=inc.mark_of_max(parent, observe) if observe else None)
             counts[t.name] = result.rows
             if t.children is not None:
-                parents = dest.parent_ids(batch, t.key) if t.disposition == "merge" else None
-                for child_name, child_df in t.children(batch).items():
+                parents = dest.parent_ids(parent, t.key) if t.disposition == "merge" else None
+                for child_name, child_df in t.children(raw).items():
                     res = dest.write_children(child_df, dataset, child_name, t.disposition, load_id, parents)
                     counts[child_name] = res.rows
-            if t.cursor and result.max_value is not None:
-                new_mark = result.max_value if previous is None else max(_comparable(result.max_value),
-                                                                          _comparable(previous))
-                marks.append((t.name, t.cursor, new_mark))
-        for name, cursor, mark in marks:
-            dest.save_mark(dataset, name, cursor, mark, load_id)
+            if t.cursor:
+                top = result.max_value if observe else raw.agg(inc.mark_of_max(raw, t.cursor)).first()[0]
+                if top is not None:
+                    new_mark = top if previous is None else max(top, previous)
+                    marks.append((t, new_mark, raw))
+        for t, mark, raw in marks:
+            at_mark = raw.where(F.col(t.cursor) == inc.bound_literal(raw, t.cursor, mark))
+            dest.save_seen(dataset, t.name, t.cursor, mark, at_mark.select(t.row_identity(at_mark).alias("_identity")),
+                           load_id)
+            dest.save_mark(dataset, t.name, t.cursor, mark, load_id)
         completed = _now()
         dest.record_load(dataset, load_id, "success", counts, started, completed)
         return RunReport(pipeline_id, "success", started.isoformat(), completed.isoformat(),
                          sum(counts.values()), None, run_id, load_id, counts)
     except Exception as exc:
         completed = _now()
-        text = redact(f"{type(exc).__name__}: {exc}", secrets)
+        text = redact(error_text(exc), secrets)
         return RunReport(pipeline_id, "failed", started.isoformat(), completed.isoformat(), 0,
                          text, run_id, load_id, {})
 
 
-def _comparable(value):
-    if isinstance(value, str):
-        try:
-            return datetime.fromisoformat(value.replace("Z", "+00:00"))
-        except ValueError:
-            return value
-    if isinstance(value, datetime) and value.tzinfo is None:
-        return value.replace(tzinfo=timezone.utc)
-    return value
-
-
 def report_frame(spark, reports: Sequence[RunReport]) -> DataFrame:
     """Run reports as a DataFrame with the control plane's report columns."""
     rows = [(r.pipeline_id, r.status, r.started_at, r.completed_at, int(r.rows_loaded), r.error_message,
