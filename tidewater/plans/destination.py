@@ -147,8 +147,13 @@ class Destination:
         as_of=None,
         full_snapshot: bool = False,
         observe_max: Column | None = None,
+        observe: bool = True,
     ) -> WriteResult:
-        """Write one batch by disposition; return the rows staged (and a column's maximum)."""
+        """Write one batch by disposition; return the rows staged (and a column's maximum).
+
+        With ``observe=False`` (for callers that already know the count, such as
+        streaming micro-batches) no metrics are collected and ``rows`` is -1.
+        """
         if disposition == "skip":
             return WriteResult(table, disposition, 0)
         if disposition not in ("append", "replace", "merge"):
@@ -159,7 +164,7 @@ class Destination:
         metrics = [F.count(F.lit(1)).alias("rows")]
         if observe_max is not None:
             metrics.append(observe_max.alias("max_value"))
-        observed = batch.observe(obs, *metrics)
+        observed = batch.observe(obs, *metrics) if observe else batch
         path = self.path(dataset, table)
         if disposition == "merge":
             self._merge(observed, dataset, table, load_id, key, strategy or "delete-insert", as_of, full_snapshot)
@@ -178,6 +183,8 @@ class Destination:
             writer.parquet(path)
             partitioned = True
         self._register(dataset, table, partitioned)
+        if not observe:
+            return WriteResult(table, disposition, -1)
         got = obs.get
         return WriteResult(table, disposition, int(got.get("rows", 0)), got.get("max_value"))
 

@@ -72,7 +72,10 @@ class DirectoryTransport:
 
     @staticmethod
     def file_name(url: str) -> str:
-        return urllib.parse.quote(url, safe="")
+        """The file of a URL; query parameters are sorted, so their order does not matter."""
+        parts = urllib.parse.urlsplit(url)
+        query = urllib.parse.urlencode(sorted(urllib.parse.parse_qsl(parts.query)))
+        return urllib.parse.quote(urllib.parse.urlunsplit(parts._replace(query=query)), safe="")
 
     def request(self, method: str, url: str, headers: dict, data: bytes | None = None) -> Response:
         path = os.path.join(self.root, self.file_name(url))
@@ -282,6 +285,8 @@ class RestApiReader(DataSourceReader):
         url, visited, page = self._url(res), set(), 0
         while url:
             if url in visited:
+                if res.get("on_repeat") == "stop":
+                    return
                 raise RuntimeError(f"{res['name']}: next link repeats {url}")
             visited.add(url)
             resp = client.get(url)
