@@ -154,9 +154,11 @@ def incremental_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shipments per current status (trimmed, lower-cased) after the incremental replay."""
+    """Shipments per current status (white space trimmed, lower-cased) after the incremental replay."""
     final = incremental_replay(spark, tables_dir)
-    return final.groupBy(F.lower(F.trim("status")).alias("status")).agg(F.count(F.lit(1)).alias("shipments"))
+    # Surrounding white space includes tabs and line breaks, not only spaces.
+    clean = F.lower(F.regexp_replace("status", r"^\s+|\s+$", ""))
+    return final.groupBy(clean.alias("status")).agg(F.count(F.lit(1)).alias("shipments"))
 
 
 def reconcile_incremental_vs_full(spark: SparkSession, tables_dir: str) -> DataFrame:
