@@ -185,8 +185,12 @@ class Destination:
         self._register(dataset, table, partitioned)
         if not observe:
             return WriteResult(table, disposition, -1)
-        got = obs.get
-        return WriteResult(table, disposition, int(got.get("rows", 0)), got.get("max_value"))
+        try:
+            got = obs.get
+        except Exception:
+            # Some plans (an empty batch, for one) deliver no observed row; count directly.
+            got = batch.agg(*metrics).first().asDict()
+        return WriteResult(table, disposition, int(got.get("rows") or 0), got.get("max_value"))
 
     def parent_ids(self, batch: DataFrame, key: Sequence[str] | None) -> DataFrame | None:
         """Row ids of a merged parent batch: their children are replaced by the batch's."""
@@ -203,7 +207,8 @@ class Destination:
         empty loses its children -- and the batch's children are inserted.
         """
         obs = Observation(f"rows_{dataset}_{table}_{load_id}".replace(".", "_"))
-        stamped = children.observe(obs, F.count(F.lit(1)).alias("rows")).withColumn(LOAD_ID, F.lit(load_id))
+        metric = F.count(F.lit(1)).alias("rows")
+        stamped = children.observe(obs, metric).withColumn(LOAD_ID, F.lit(load_id))
         path = self.path(dataset, table)
         if parent_disposition == "merge":
             if self.exists(dataset, table):
@@ -218,7 +223,11 @@ class Destination:
         else:
             mode = "dynamic" if parent_disposition == "append" else "static"
             stamped.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(LOAD_ID).parquet(path)
-        return WriteResult(table, parent_disposition, int(obs.get.get("rows", 0)))
+        try:
+            rows = int(obs.get.get("rows", 0))
+        except Exception:
+            rows = children.count()
+        return WriteResult(table, parent_disposition, rows)
 
     def _clear(self, dataset: str, table: str) -> None:
         """Empty a table this destination wrote, keeping its schema."""
