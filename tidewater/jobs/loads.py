@@ -82,11 +82,16 @@ def rest_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(F.col("_load_id") == "R1", 1).otherwise(2).alias("run"),
         F.col("_response_id").alias("response_id"),
         F.col("_record_idx").alias("idx"),
-        F.col("contact_id").cast("bigint").alias("contact_id"),
-        F.col("modified").cast("bigint").alias("modified"),
+        _column(contacts, "contact_id", "bigint"),
+        _column(contacts, "modified", "bigint"),
     )
 
 
+def _column(df: DataFrame, name: str, dtype: str):
+    """A column by name, or typed null when no loaded record had that key."""
+    return (F.col(name) if name in df.columns else F.lit(None)).cast(dtype).alias(name)
+
+
 def merge_child_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tickets merged in two loads; the tag child table after the second."""
     use_utc(spark)
@@ -105,6 +110,8 @@ def merge_child_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         recs = page_records(part, with_fetched_at=True).select("response_id", "idx", "fetched_at", "record")
         loads = rest_table_loads(spec, lambda p, recs=recs: recs, order_paths={"tickets": "updatedAt"})
         _require(load_tables(dest, spec.dataset_name, load_id, loads, spec.spec_id))
+    if not dest.exists(spec.dataset_name, "tickets__tags"):
+        return spark.createDataFrame([], "ticket_id bigint, list_idx int, value string")
     parents = dest.read(spec.dataset_name, "tickets").select(F.col(ROW_ID).alias("_root_id"), "ticket_id")
     tags = dest.read(spec.dataset_name, "tickets__tags")
     return tags.join(parents, "_root_id").select(

@@ -114,9 +114,19 @@ class Destination:
         return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
     def read(self, dataset: str, table: str) -> DataFrame:
-        """Read a table back; the ``_load_id`` partition column stays text."""
+        """Read a table back; the ``_load_id`` partition column stays text.
+
+        A table whose loads were all empty has no data files; it reads as an
+        empty DataFrame with the schema recorded when it was written.
+        """
         path = self.path(dataset, table)
-        inferred = self.spark.read.option("mergeSchema", "true").parquet(path).schema
+        try:
+            inferred = self.spark.read.option("mergeSchema", "true").parquet(path).schema
+        except Exception:
+            recorded = self.recorded_schema(dataset, table)
+            if recorded is None:
+                raise
+            return self.spark.createDataFrame([], recorded)
         fields = [T.StructField(f.name, T.StringType() if f.name == LOAD_ID else f.dataType, True)
                   for f in inferred.fields]
         return self.spark.read.schema(T.StructType(fields)).option("mergeSchema", "true").parquet(path)
@@ -183,6 +193,7 @@ class Destination:
             writer.parquet(path)
             partitioned = True
         self._register(dataset, table, partitioned)
+        self.record_schema(dataset, table, self._written_schema(batch, disposition, key, strategy), load_id)
         if not observe:
             return WriteResult(table, disposition, -1)
         try:
@@ -192,6 +203,14 @@ class Destination:
             got = batch.agg(*metrics).first().asDict()
         return WriteResult(table, disposition, int(got.get("rows") or 0), got.get("max_value"))
 
+    @staticmethod
+    def _written_schema(batch: DataFrame, disposition: str, key, strategy) -> DataFrame:
+        out = batch.drop(LOAD_ID, ROW_ID)
+        if disposition == "merge" and strategy == "scd2":
+            out = out.withColumn(merges.VALID_FROM, F.lit(None).cast("timestamp")).withColumn(
+                merges.VALID_TO, F.lit(None).cast("timestamp"))
+        return out.withColumn(LOAD_ID, F.lit("")).withColumn(ROW_ID, F.lit(""))
+
     def parent_ids(self, batch: DataFrame, key: Sequence[str] | None) -> DataFrame | None:
         """Row ids of a merged parent batch: their children are replaced by the batch's."""
         if not key:
@@ -223,6 +242,7 @@ class Destination:
         else:
             mode = "dynamic" if parent_disposition == "append" else "static"
             stamped.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(LOAD_ID).parquet(path)
+        self.record_schema(dataset, table, stamped.drop(LOAD_ID).withColumn(LOAD_ID, F.lit("")), load_id)
         try:
             rows = int(obs.get.get("rows", 0))
         except Exception:
@@ -338,6 +358,16 @@ class Destination:
         values = [json.loads(r["mark"]) for r in marks.select("mark").collect()]
         return max(values) if values else None
 
+    def recorded_schema(self, dataset: str, table: str) -> str | None:
+        """The latest schema recorded for a table, as a DDL string."""
+        if table.startswith("_meta_") or not self.exists(dataset, SCHEMAS_TABLE):
+            return None
+        latest = (self.read(dataset, SCHEMAS_TABLE).where(F.col("table_name") == table)
+                  .orderBy(F.col("version").desc()).select("columns").limit(1).collect())
+        if not latest:
+            return None
+        return ", ".join(f"`{n}` {t}" for n, t in json.loads(latest[0]["columns"]))
+
     def record_schema(self, dataset: str, table: str, df: DataFrame, load_id: str) -> bool:
         """Add a ``_meta_schemas`` row when a table's column set or types change."""
         cols = json.dumps([[f.name, f.dataType.simpleString()] for f in df.schema.fields])

@@ -137,6 +137,12 @@ def load_tables(
                 # Parent and child tables derive from one staged copy of the batch.
                 raw = raw.checkpoint(eager=True)
             parent = t.prepare(raw) if t.prepare is not None else raw
+            if t.key and any(k not in parent.columns for k in t.key):
+                # No record carried the key: an empty batch loads nothing; keyless records fail the merge.
+                if raw.limit(1).count() == 0:
+                    counts[t.name] = 0
+                    continue
+                raise ValueError(f"records of {t.name} lack the key {list(t.key)}")
             observe = t.cursor if (t.cursor and not staged) else None
             result = dest.write(parent, dataset, t.name, t.disposition, load_id, t.key, t.strategy, t.as_of,
                                 observe_max=inc.mark_of_max(parent, observe) if observe else None)
