@@ -24,7 +24,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.json_paths import (
@@ -38,32 +38,43 @@ def _widened(kind: Column, has_bigint_and_double: Column) -> Column:
 
 
 def leaf_values(records: DataFrame, ids: Sequence[str], record_col: str = "record") -> DataFrame:
-    """One row per non-null scalar value of JSON text records: ids, ``segs``, ``path``, ``kind``."""
+    """One row per non-null scalar value of JSON text records: ids, ``segs`` (original keys), ``kind``."""
     parsed = records.select(*ids, F.parse_json(record_col).alias("_v"))
     nodes = walk(parsed, "_v")
     leaves = nodes.where(~F.col("is_container")).withColumn("kind", value_kind(F.col("node")))
-    return leaves.where(F.col("kind").isNotNull()).select(
-        *ids, "segs", "poss", normalized_path(F.col("segs")).alias("path"), "kind", "node"
-    )
+    return leaves.where(F.col("kind").isNotNull()).select(*ids, "segs", "poss", "kind", "node")
+
+
+def path_kind_counts(leaves: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Values per (group, original key path, kind), then the normalised path.
+
+    Names are normalised after the aggregation, on one row per distinct key
+    path rather than per value.
+    """
+    by = list(by)
+    agg = leaves.groupBy(*by, "segs", "kind").agg(F.count(F.lit(1)).alias("values"))
+    return agg.withColumn("path", normalized_path(F.col("segs")))
 
 
 def kind_counts(leaves: DataFrame, by: Sequence[str] = ("resource",)) -> DataFrame:
-    """Values per (group, path, kind), with bigint widened to double where both occur."""
+    """Values per (group, path, kind), with bigint widened to double where both occur.
+
+    The result has one row per path and kind; it is staged once so the
+    type decisions derived from it never walk the records again.
+    """
     by = list(by)
-    raw = leaves.groupBy(*by, "path", "kind").agg(F.count(F.lit(1)).alias("values"))
-    kinds = raw.groupBy(*by, "path").agg(F.collect_set("kind").alias("_kinds"))
-    both = F.array_contains("_kinds", "bigint") & F.array_contains("_kinds", "double")
-    return (
-        raw.join(kinds, by + ["path"])
-        .withColumn("kind", _widened(F.col("kind"), both))
-        .groupBy(*by, "path", "kind").agg(F.sum("values").alias("values"))
-    )
+    raw = path_kind_counts(leaves, by).groupBy(*by, "path", "kind").agg(F.sum("values").alias("values"))
+    w = Window.partitionBy(*by, "path")
+    kinds = F.collect_set("kind").over(w)
+    both = F.array_contains(kinds, "bigint") & F.array_contains(kinds, "double")
+    widened = raw.withColumn("kind", _widened(F.col("kind"), both))
+    return widened.groupBy(*by, "path", "kind").agg(F.sum("values").alias("values")).checkpoint(eager=True)
 
 
-def infer_schema(leaves: DataFrame, by: Sequence[str] = ("resource",)) -> DataFrame:
+def infer_schema(leaves: DataFrame, by: Sequence[str] = ("resource",), counts: DataFrame | None = None) -> DataFrame:
     """Column type per (group, path): most frequent widened kind; ties follow the kind order."""
     by = list(by)
-    counts = kind_counts(leaves, by)
+    counts = counts if counts is not None else kind_counts(leaves, by)
     ranked = counts.groupBy(*by, "path").agg(
         F.max(F.struct(F.col("values"), -kind_rank(F.col("kind")), F.col("kind"))).alias("_best"),
         F.sort_array(F.collect_list("kind")).alias("_all"),
@@ -79,7 +90,7 @@ def split_type_conflicts(leaves: DataFrame, by: Sequence[str] = ("resource",)) -
     """For paths with two or more kinds: values per kind, the chosen one, sibling column names."""
     by = list(by)
     counts = kind_counts(leaves, by)
-    types = infer_schema(leaves, by).where(F.size("other_kinds") > 0).select(*by, "path", "spark_type")
+    types = infer_schema(leaves, by, counts).where(F.size("other_kinds") > 0).select(*by, "path", "spark_type")
     leaf = F.element_at(F.split(F.regexp_replace("path", r"\[\]", ""), r"\."), -1)
     chosen = F.col("kind") == F.col("spark_type")
     return counts.join(types, by + ["path"]).select(
@@ -125,9 +136,9 @@ def name_collisions(keys: DataFrame, record_ids: Sequence[str]) -> DataFrame:
 def schema_drift(leaves: DataFrame, day: Column, by: Sequence[str] = ("resource",)) -> DataFrame:
     """When each path first held a value (UTC day), and the kinds seen on that day."""
     by = list(by)
-    dated = leaves.withColumn("_day", day)
-    first = dated.groupBy(*by, "path").agg(F.min("_day").alias("first_seen"))
-    kinds = dated.join(first, by + ["path"]).where(F.col("_day") == F.col("first_seen")).groupBy(
+    per_day = path_kind_counts(leaves.withColumn("_day", day), by + ["_day"])
+    first = per_day.groupBy(*by, "path").agg(F.min("_day").alias("first_seen"))
+    kinds = per_day.join(first, by + ["path"]).where(F.col("_day") == F.col("first_seen")).groupBy(
         *by, "path", "first_seen").agg(F.sort_array(F.collect_set("kind")).alias("kinds"))
     return kinds
 
@@ -170,14 +181,21 @@ def shape_of(leaves: DataFrame, sep: str = "__") -> TableShape:
     Columns are ordered by path; mixed kinds get typed siblings named
     ``<column>__v_<kind>``.
     """
-    counts = kind_counts(leaves, by=[]).collect()
-    by_path: dict[str, dict[str, int]] = {}
-    for r in counts:
-        by_path.setdefault(r["path"], {})[r["kind"]] = r["values"]
-    srcs = leaves.select("path", "segs").distinct().collect()
+    counts = path_kind_counts(leaves).collect()
+    raw: dict[str, dict[str, int]] = {}
     sources: dict[str, list[list[str]]] = {}
-    for r in srcs:
-        sources.setdefault(r["path"], []).append(list(r["segs"]))
+    for r in counts:
+        kinds = raw.setdefault(r["path"], {})
+        kinds[r["kind"]] = kinds.get(r["kind"], 0) + r["values"]
+        segs = list(r["segs"])
+        if segs not in sources.setdefault(r["path"], []):
+            sources[r["path"]].append(segs)
+    by_path: dict[str, dict[str, int]] = {}
+    for path, kinds in raw.items():
+        if "bigint" in kinds and "double" in kinds:
+            kinds = dict(kinds)
+            kinds["double"] += kinds.pop("bigint")
+        by_path[path] = kinds
 
     def best_kind(kinds: dict[str, int]) -> str:
         return max(kinds, key=lambda k: (kinds[k], -KIND_ORDER.index(k)))

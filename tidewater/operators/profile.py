@@ -1,7 +1,7 @@
 """Profiles that size and check a load before it is merged.
 
 All of them are single aggregation passes with partial (map-side)
-aggregation: column profiles, approximate distinct keys (HyperLogLog++) and
+aggregation: column profiles, approximate distinct keys (HLL sketches) and
 heavy keys.  None of them gathers rows of one key into one task.
 """
 
@@ -29,11 +29,26 @@ def _as_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
-def column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+# HLL sketch size: 2^14 buckets, about 0.8% relative standard error.
+SKETCH_LG_K = 14
+
+
+def distinct_sketch(c: Column, dtype: T.DataType, lg_k: int = SKETCH_LG_K) -> Column:
+    """Approximate distinct non-null values with a DataSketches HLL sketch.
+
+    The sketch is one binary aggregation buffer, merged partially on the map
+    side; types the sketch does not take are hashed through their text form.
+    """
+    if not isinstance(dtype, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        c = c.cast("string")
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+
+
+def column_profile(df: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Per column: exact nulls, min and max as text, approximate distinct count.
 
-    One pass computes every column's figures; the wide result row is then
-    turned into one row per column.  Strings compare in binary order;
+    One pass computes every column's figures (distinct counts from HLL
+    sketches); the wide result row is then turned into one row per column.  Strings compare in binary order;
     timestamps show as ISO-8601 UTC with microseconds and ``Z``.
     """
     aggs = []
@@ -44,7 +59,7 @@ def column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
             F.count(F.when(c.isNull(), 1)).alias(f"n{i}"),
             (F.min(c) if orderable else F.lit(None)).alias(f"lo{i}"),
             (F.max(c) if orderable else F.lit(None)).alias(f"hi{i}"),
-            F.approx_count_distinct(c, rsd).alias(f"d{i}"),
+            distinct_sketch(c, f.dataType, lg_k).alias(f"d{i}"),
         ]
     wide = df.agg(*aggs)
     rows = F.array(*[
@@ -60,9 +75,9 @@ def column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
-def approx_distinct(df: DataFrame, column: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct non-null values of one column (HyperLogLog++, relative error ``rsd``)."""
-    return df.agg(F.approx_count_distinct(column, rsd).alias("estimate"))
+def approx_distinct(df: DataFrame, column: str, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Approximate distinct non-null values of one column (HLL sketch)."""
+    return df.agg(distinct_sketch(F.col(column), df.schema[column].dataType, lg_k).alias("estimate"))
 
 
 def heavy_keys(df: DataFrame, key: Sequence[str], share: float = 0.01) -> DataFrame:

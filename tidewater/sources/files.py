@@ -130,34 +130,51 @@ def csv_header(lines: DataFrame) -> DataFrame:
 def parse_csv_lines(lines: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
     """Typed rows of CSV lines by header name, plus a ``_reason`` for lines that do not parse.
 
-    ``columns`` lists ``(name, type)``; an empty field or a column the file
-    lacks gives null.  Reasons: ``open_quote``, ``field_count``, ``bad_value``.
+    Fields are split by Spark's CSV parser (``from_csv``: quoted fields may
+    hold commas and doubled quotes).  The field count comes from the commas
+    left once quoted runs are removed, a linear scan.  ``columns`` lists
+    ``(name, type)``; an empty field or a column the file lacks gives null.
+    Reasons: ``open_quote``, ``field_count``, ``bad_value``.
     """
     headers = csv_header(lines)
+    width = (headers.agg(F.max(F.size("header")).alias("w")).first()["w"] or 0) + 1
     body = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
     j = body.join(headers, "object_url")
-    fields = F.transform(_csv_fields(F.col("line")), _unquote)
-    j = j.withColumn("_fields", fields)
+    schema = ", ".join(f"_c{i} string" for i in range(width))
+    parsed = F.from_csv(F.col("line"), schema, {"escape": '"', "mode": "PERMISSIVE"})
+    outside_quotes = F.regexp_replace("line", '"[^"]*"', "")
+    field_count = F.size(F.split(outside_quotes, ",", -1))
     odd_quotes = (F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))) % 2 == 1
-    typed, bad = [], F.lit(False)
-    for name, dtype in columns:
-        pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
-        raw = F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))
-        raw = F.when(raw != "", raw)
-        if dtype == "timestamp":
-            val = F.when(raw.rlike(_CSV_INSTANT), raw.try_cast("timestamp"))
-        elif dtype == "string":
-            val = raw
-        else:
-            val = raw.try_cast(dtype)
-        bad = bad | (raw.isNotNull() & val.isNull())
-        typed.append(val.alias(name))
-    reason = (
-        F.when(odd_quotes, F.lit("open_quote"))
-        .when(F.size("_fields") != F.size("header"), F.lit("field_count"))
-        .when(bad, F.lit("bad_value"))
-    )
-    return j.select("object_url", "line_no", "line", reason.alias("_reason"), *typed)
+
+    def typed_row(x: Column) -> Column:
+        # Inside the lambda the parsed line is a variable: it is computed once per line,
+        # however often the typed columns and the reject reason refer to it.
+        fields = F.array(*[x["p"][f"_c{i}"] for i in range(width)])
+        out, bad = [], F.lit(False)
+        for name, dtype in columns:
+            pos = F.array_position(x["h"], F.lit(name)).cast("int")
+            raw = F.when(pos > 0, F.try_element_at(fields, pos))
+            raw = F.when(raw != "", raw)
+            if dtype == "timestamp":
+                val = F.when(raw.rlike(_CSV_INSTANT), raw.try_cast("timestamp"))
+            elif dtype == "string":
+                val = raw
+            else:
+                val = raw.try_cast(dtype)
+            bad = bad | (raw.isNotNull() & val.isNull())
+            out.append(val.alias(name))
+        reason = (
+            F.when(x["odd"], F.lit("open_quote"))
+            .when(x["n"] != F.size(x["h"]), F.lit("field_count"))
+            .when(bad, F.lit("bad_value"))
+        )
+        return F.struct(reason.alias("_reason"), *out)
+
+    one = F.array(F.struct(parsed.alias("p"), F.col("header").alias("h"), odd_quotes.alias("odd"),
+                           field_count.alias("n")))
+    row = F.transform(one, typed_row)[0]
+    return j.select("object_url", "line_no", "line", row.alias("_row")).select(
+        "object_url", "line_no", "line", "_row.*")
 
 
 # -- JSON Lines -----------------------------------------------------------------
