@@ -105,7 +105,7 @@ QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY
 def late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per extract: rows missed because their cursor is below the mark, and rows with no cursor."""
     rows = _extracts(spark, tables_dir)
-    marks = inc.extract_marks(rows, CURSOR, INITIAL_MARK)
+    marks = inc.extract_marks(rows, CURSOR, INITIAL_MARK).checkpoint(eager=True)
     late = (
         rows.join(marks.select("extract_id", "mark_before"), "extract_id")
         .groupBy("extract_id")

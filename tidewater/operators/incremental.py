@@ -208,7 +208,8 @@ def replay_batches(
     as-of time) to each kept row.
     """
     key = list(key)
-    marks = extract_marks(rows, cursor, initial, batch, batch_time)
+    # One row per extract, used by three joins below: stage it once instead of recomputing it.
+    marks = extract_marks(rows, cursor, initial, batch, batch_time).checkpoint(eager=True)
     tagged = rows.join(marks.select(batch, F.col("first_at").alias("_first_at"), "mark_before"), batch)
     passing = tagged.where(F.col(cursor) >= F.col("mark_before"))
     # Rows sitting exactly on their extract's mark, and the earliest extract holding each such pair.
