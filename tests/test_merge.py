@@ -77,3 +77,13 @@ def test_history_intervals_never_overlap_and_as_of_matches_snapshot(spark, table
     assert {_h(r)[:-1] for r in got_rows} == want
     assert all(r["_valid_from"] <= latest for r in got_rows)
     assert isinstance(t, datetime) and t.tzinfo == timezone.utc
+
+
+def test_lineage_ids_are_distinct_and_repeatable(spark, tables_dir):
+    from tidewater.plans.destination import add_lineage
+
+    snaps = spark.read.parquet(os.path.join(tables_dir, "account_snapshots.parquet"))
+    rows = accounts.latest_snapshot(snaps)
+    first = {r["_row_id"] for r in add_lineage(rows, "L1").collect()}
+    again = {r["_row_id"] for r in add_lineage(rows, "L1").collect()}
+    assert len(first) == rows.count() and first == again

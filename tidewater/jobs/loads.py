@@ -19,6 +19,7 @@ from tidewater.plans.load import RunReport, load_tables
 from tidewater.plans.run import rest_table_loads, run_definition
 from tidewater.plans.spec import LoadSpec, resolve_auth
 from tidewater.session import new_run_dir, read_table, use_utc
+from tidewater.sources.rest import page_records
 from tidewater.sources.rest_api import RecordedApi
 from tidewater.sources.sql import SqlSource
 
@@ -102,12 +103,11 @@ def merge_child_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
                        "write_disposition": "merge"}],
     }, {}, "raw_helpdesk", "merge", "delete-insert")
     dest = Destination(spark, new_run_dir(spark, "child-merge"))
-    tickets = pages.where(F.col("resource") == "tickets")
+    # Each distinct page once over all ticket pages; the loads split by the kept page's fetch time.
+    records = page_records(pages.where(F.col("resource") == "tickets"), with_fetched_at=True).select(
+        "response_id", "idx", "fetched_at", "record").checkpoint(eager=True)
     for load_id, early in (("L1", True), ("L2", False)):
-        part = tickets.where((F.col("fetched_at") < F.lit(SPLIT_AT)) == F.lit(early))
-        from tidewater.sources.rest import page_records
-
-        recs = page_records(part, with_fetched_at=True).select("response_id", "idx", "fetched_at", "record")
+        recs = records.where((F.col("fetched_at") < F.lit(SPLIT_AT)) == F.lit(early))
         loads = rest_table_loads(spec, lambda p, recs=recs: recs, order_paths={"tickets": "updatedAt"})
         _require(load_tables(dest, spec.dataset_name, load_id, loads, spec.spec_id))
     if not dest.exists(spec.dataset_name, "tickets__tags"):
