@@ -89,11 +89,11 @@ def test_history_matches_sequential_loads(spark, folder):
     by_key = {}
     for r in got_rows:
         by_key.setdefault(r["shipment_id"], []).append((r["_valid_from"], r["_valid_to"]))
-    for spans in by_key.values():
-        spans.sort()
+    for key, spans in by_key.items():
+        spans.sort(key=lambda s: s[0])
         for (a_from, a_to), (b_from, _) in zip(spans, spans[1:]):
-            assert a_to == b_from
-        assert spans[-1][1] is None
+            assert a_to == b_from, (key, spans)
+        assert spans[-1][1] is None, (key, spans)
 
 
 def test_status_counts_cover_every_shipment(spark, tables_dir):

@@ -143,7 +143,9 @@ def exclusive_running_max(
     spark = df.sparkSession
     n = partitions or max(spark.sparkContext.defaultParallelism, 1)
     pid, local, before = "_rm_pid", "_rm_local", "_rm_before"
-    ranged = df.repartitionByRange(n, *order).withColumn(pid, F.spark_partition_id())
+    # Staged once: two branches read the partition ids, and two separate range
+    # shuffles could sample different bounds and disagree on them.
+    ranged = df.repartitionByRange(n, *order).withColumn(pid, F.spark_partition_id()).checkpoint(eager=True)
     local_w = Window.partitionBy(pid).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     with_local = ranged.withColumn(local, F.max(value).over(local_w))
     part_max = ranged.groupBy(pid).agg(F.max(value).alias("_rm_pmax"))
@@ -156,6 +158,38 @@ def exclusive_running_max(
     )
 
 
+def previous_in_key(
+    df: DataFrame, key: Sequence[str], order: Sequence[str], value: str, out: str, partitions: int | None = None
+) -> DataFrame:
+    """Add ``out``: ``value`` of the previous row of the same key in ``order`` (null for a key's first row).
+
+    Rows are range-partitioned by key and order, so one key's rows may span
+    several partitions and no task holds more than its share.  Inside a
+    partition the previous row comes from a window over the partition; the
+    first row of a partition takes the last row of the partition before it
+    that has rows (a table with one row per partition) when it has the same key.
+    """
+    key, order = list(key), list(order)
+    spark = df.sparkSession
+    n = partitions or max(spark.sparkContext.defaultParallelism, 1)
+    pid = "_pk_pid"
+    # Staged once so the window and the boundary table see the same partition ids.
+    ranged = df.repartitionByRange(n, *key, *order).withColumn(pid, F.spark_partition_id()).checkpoint(eager=True)
+    w = Window.partitionBy(pid).orderBy(*key, *order)
+    k = F.struct(*[F.col(c) for c in key])
+    local = ranged.withColumn("_pk_prev_key", F.lag(k).over(w)).withColumn("_pk_prev", F.lag(value).over(w))
+    last = ranged.groupBy(pid).agg(
+        F.max_by(F.struct(k.alias("k"), F.col(value).alias("v")), F.struct(*key, *order)).alias("_pk_last"))
+    # Range partitions can be empty: carry from the nearest earlier partition that has rows.
+    carried = last.select(pid, F.lag("_pk_last").over(Window.orderBy(pid)).alias("_pk_last"))
+    joined = local.join(F.broadcast(carried), pid, "left")
+    first_in_part = F.col("_pk_prev_key").isNull()
+    same_key = F.col("_pk_last.k") == k
+    prev = F.when(~first_in_part, F.when(F.col("_pk_prev_key") == k, F.col("_pk_prev"))).otherwise(
+        F.when(same_key, F.col("_pk_last.v")))
+    return joined.withColumn(out, prev).drop(pid, "_pk_prev_key", "_pk_prev", "_pk_last")
+
+
 def extract_marks(rows: DataFrame, cursor: str, initial, batch: str = "extract_id",
                   batch_time: str = "extracted_at") -> DataFrame:
     """One row per extract with its order and the marks around it.

@@ -14,7 +14,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.incremental import latest_per_key
+from tidewater.operators.incremental import latest_per_key, previous_in_key
 
 VALID_FROM, VALID_TO = "_valid_from", "_valid_to"
 
@@ -158,18 +158,20 @@ def scd2_from_batches(batches: DataFrame, key: Sequence[str], as_of: str, data_c
     ``batches`` holds one row per key and batch, with the batch's instant in
     ``as_of``.  A row opens a version when its data differ from the key's
     previous row (nulls equal); the version closes when the next one opens.
+    Neighbouring rows of a key are found across range partitions, so a key
+    with versions in every batch is still spread over many tasks.
     """
     key = list(key)
     non_key = [c for c in data_cols if c not in key]
-    w = Window.partitionBy(*key).orderBy(as_of)
     d = _data_struct(non_key)
-    marked = batches.withColumn("_d", d).withColumn("_prev", F.lag("_d").over(w))
+    # Previous row of the same key, without gathering a key's rows into one task.
+    marked = previous_in_key(batches.withColumn("_d", d), key, [as_of], "_d", "_prev")
     versions = marked.where(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(F.col("_d")))
-    return versions.select(
-        *data_cols,
-        F.col(as_of).alias(VALID_FROM),
-        F.lead(as_of).over(w).alias(VALID_TO),
-    )
+    versions = versions.select(*data_cols, F.col(as_of).alias(VALID_FROM), F.lit(0).alias("_desc"))
+    # A version closes when the key's next version opens: the previous row in descending order.
+    flipped = versions.withColumn("_neg", -F.unix_micros(VALID_FROM))
+    closed = previous_in_key(flipped, key, ["_neg"], VALID_FROM, VALID_TO)
+    return closed.select(*data_cols, VALID_FROM, VALID_TO)
 
 
 def scd2_as_of(history: DataFrame, instant) -> DataFrame:
