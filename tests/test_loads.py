@@ -119,3 +119,29 @@ def test_jdbc_database_is_discovered_and_cursor_filter_pushed(spark):
     assert sorted(r["id"] for r in dest.read("raw", "items").collect()) == [2, 3]
     with pytest.raises(Exception):
         SqlSource.connect(spark, "sftp://host/x")
+
+
+def test_jdbc_table_is_read_in_parallel_ranges(spark):
+    from tidewater.sources.sql import jdbc_target, split_scan
+
+    url = "jdbc:derby:memory:tidewater_split;create=true"
+    # Made-up rows for the test, with null split values.
+    rows = spark.createDataFrame([(i, None if i % 50 == 0 else i * 3) for i in range(1000)], "id int, v int")
+    rows.write.mode("overwrite").jdbc(url, "SPLITS")
+    df = split_scan(spark, jdbc_target(url), "SPLITS", "v", splits=8)
+    assert df.rdd.getNumPartitions() == 9
+    assert sorted(r["id"] for r in df.collect()) == list(range(1000))
+
+
+def test_listing_a_folder_by_glob_reads_no_contents(spark):
+    from tidewater.sources.files import list_files
+
+    root = tempfile.mkdtemp(prefix="bucket-")
+    for rel in ("a.csv", "x/b.csv", "x/y/c.csv", "x/d.json"):
+        path = os.path.join(root, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as fh:
+            fh.write("made-up content\n")
+    got = sorted(r["relative_path"] for r in list_files(spark, "file://" + root, "**/*.csv").collect())
+    assert got == ["a.csv", "x/b.csv", "x/y/c.csv"]
+    assert sorted(r["relative_path"] for r in list_files(spark, "file://" + root, "*/*.csv").collect()) == ["x/b.csv"]

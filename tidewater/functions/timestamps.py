@@ -14,11 +14,6 @@ def iso_instant(text: Column) -> Column:
     return text.try_cast("timestamp")
 
 
-def strict_iso_instant(text: Column) -> Column:
-    """Like :func:`iso_instant` but only for text that is a full date-time with zone."""
-    return F.when(text.rlike(ISO_INSTANT_PATTERN), text.try_cast("timestamp"))
-
-
 def utc_date(ts: Column) -> Column:
     """The UTC calendar day of an instant (the session runs in UTC)."""
     return F.to_date(ts)

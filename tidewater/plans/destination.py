@@ -33,7 +33,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions.names import normalize_name
 from tidewater.operators import merge as merges
 from tidewater.operators.incremental import row_fingerprint
 
@@ -383,8 +382,3 @@ class Destination:
         self._append_meta(dataset, SCHEMAS_TABLE, [(table, version, cols, load_id)],
                           "table_name string, version int, columns string, load_id string")
         return True
-
-
-def destination_table_name(name: str) -> str:
-    """Destination names follow the same snake_case rule as columns."""
-    return normalize_name(name)

@@ -171,18 +171,3 @@ def load_tables(
         text = redact(error_text(exc), secrets)
         return RunReport(pipeline_id, "failed", started.isoformat(), completed.isoformat(), 0,
                          text, run_id, load_id, {})
-
-
-def report_frame(spark, reports: Sequence[RunReport]) -> DataFrame:
-    """Run reports as a DataFrame with the control plane's report columns."""
-    rows = [(r.pipeline_id, r.status, r.started_at, r.completed_at, int(r.rows_loaded), r.error_message,
-             r.run_id, r.load_id) for r in reports]
-    return spark.createDataFrame(
-        rows, "pipeline_id string, status string, started_at string, completed_at string, "
-              "rows_loaded bigint, error_message string, run_id string, load_id string")
-
-
-def counts_frame(spark, reports: Sequence[RunReport]) -> DataFrame:
-    """Rows staged per load and table, one row each."""
-    rows = [(r.load_id, t, int(n)) for r in reports for t, n in sorted(r.tables.items())]
-    return spark.createDataFrame(rows, "load_id string, table_name string, rows bigint")

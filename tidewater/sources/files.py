@@ -83,12 +83,17 @@ def list_files(spark: SparkSession, bucket_url: str, file_glob: str = "**/*") ->
     names starting with ``_`` or ``.`` when listing this way.
     """
     base = bucket_url.rstrip("/")
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(base)
+    # Paths come back fully qualified (``file:/x``, ``s3a://b/x``); compare against the same form.
+    qualified = str(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString())
     listed = (
         spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
         .select(F.col("path").alias("object_url"), F.col("length").alias("size_in_bytes"),
                 F.col("modificationTime").alias("modified_at"))
     )
-    defs = spark.createDataFrame([("", base, glob_to_regex(file_glob))], "spec_id string, bucket_url string, _regex string")
+    defs = spark.createDataFrame([("", qualified, glob_to_regex(file_glob))],
+                                 "spec_id string, bucket_url string, _regex string")
     return select_files(listed, defs).drop("spec_id")
 
 

@@ -15,8 +15,9 @@ read gets a similar share of rows.
 from __future__ import annotations
 
 import hashlib
-import re
 from dataclasses import dataclass
+from datetime import datetime
+from decimal import Decimal
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,10 +99,23 @@ def split_scan(spark: SparkSession, target: JdbcTarget, table: str, column: str,
     props = {k: v for k, v in (("user", target.user), ("password", target.password)) if v is not None}
     column_only = spark.read.jdbc(target.url, table, properties=props).select(column)
     bounds = split_bounds(column_only, column, splits).orderBy("split").collect()
-    quoted = f'"{column}"' if not re.match(r"^[A-Za-z_][A-Za-z0-9_]*$", column) else column
+    # Quote the column the way the database's JDBC dialect does.
+    quoted = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(target.url).quoteIdentifier(column)
     predicates = []
     for i, b in enumerate(bounds):
         upper_op = "<=" if i == len(bounds) - 1 else "<"
-        predicates.append(f"{quoted} >= '{b['lower']}' AND {quoted} {upper_op} '{b['upper']}'")
+        lower, upper = _sql_literal(b["lower"]), _sql_literal(b["upper"])
+        predicates.append(f"{quoted} >= {lower} AND {quoted} {upper_op} {upper}")
     predicates.append(f"{quoted} IS NULL")
     return spark.read.jdbc(target.url, table, predicates=predicates, properties=props)
+
+
+def _sql_literal(value) -> str:
+    """A bound as SQL text: numbers bare, times and text quoted."""
+    if isinstance(value, bool):
+        return "TRUE" if value else "FALSE"
+    if isinstance(value, (int, float, Decimal)):
+        return str(value)
+    if isinstance(value, datetime):
+        return "'" + value.isoformat(sep=" ") + "'"
+    return "'" + str(value).replace("'", "''") + "'"
