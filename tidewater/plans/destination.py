@@ -92,6 +92,8 @@ class Destination:
         self.spark = spark
         self.root = root.rstrip("/")
         self.register = register
+        # Schemas this destination object recorded or read, so unchanged ones are not re-read.
+        self._schemas: dict[tuple[str, str], str] = {}
 
     # -- paths and reads -------------------------------------------------
     def path(self, dataset: str, table: str) -> str:
@@ -371,14 +373,18 @@ class Destination:
     def record_schema(self, dataset: str, table: str, df: DataFrame, load_id: str) -> bool:
         """Add a ``_meta_schemas`` row when a table's column set or types change."""
         cols = json.dumps([[f.name, f.dataType.simpleString()] for f in df.schema.fields])
+        if self._schemas.get((dataset, table)) == cols:
+            return False
         if self.exists(dataset, SCHEMAS_TABLE):
             known = self.read(dataset, SCHEMAS_TABLE).where(F.col("table_name") == table)
             latest = known.orderBy(F.col("version").desc()).select("columns", "version").limit(1).collect()
             if latest and latest[0]["columns"] == cols:
+                self._schemas[(dataset, table)] = cols
                 return False
             version = (latest[0]["version"] + 1) if latest else 1
         else:
             version = 1
         self._append_meta(dataset, SCHEMAS_TABLE, [(table, version, cols, load_id)],
                           "table_name string, version int, columns string, load_id string")
+        self._schemas[(dataset, table)] = cols
         return True
