@@ -73,3 +73,25 @@ def test_listing_matches_each_definitions_glob(spark, tables_dir):
                 and re.match(files.glob_to_regex(d["file_glob"]), u[len(base):])}
         got = {r["file_url"] for r in listing if r["spec_id"] == spec_id}
         assert got == want, d["name"]
+
+
+def test_file_records_read_csv_json_lines_and_parquet_with_lineage(spark):
+    import tempfile
+
+    root = tempfile.mkdtemp(prefix="bucket-")
+    os.makedirs(os.path.join(root, "in", "deep"))
+    # Made-up files for the test.
+    with open(os.path.join(root, "in", "a.csv"), "w") as fh:
+        fh.write('id,note\n1,"x, y"\n2,\n')
+    with open(os.path.join(root, "in", "deep", "b.csv"), "w") as fh:
+        fh.write("id,note\n3,z\n")
+    with open(os.path.join(root, "in", "c.jsonl"), "w") as fh:
+        fh.write('{"id": 4, "tags": ["a"]}\n{"id": 5}\n')
+    spark.createDataFrame([(6, "p")], "id long, note string").write.parquet(os.path.join(root, "pq"))
+    csv = files.file_records(spark, "file://" + root, "**/*.csv", "csv", schema="id long, note string").collect()
+    assert sorted((r["id"], r["note"]) for r in csv) == [(1, "x, y"), (2, None), (3, "z")]
+    assert {r["_file_url"].rsplit("/", 1)[-1] for r in csv} == {"a.csv", "b.csv"}
+    js = files.file_records(spark, "file://" + root, "in/*.jsonl", "jsonl").collect()
+    assert sorted(r["id"] for r in js) == [4, 5]
+    pq = files.file_records(spark, "file://" + root, "pq/*.parquet", "parquet").collect()
+    assert [r["id"] for r in pq] == [6]

@@ -145,3 +145,26 @@ def test_listing_a_folder_by_glob_reads_no_contents(spark):
     got = sorted(r["relative_path"] for r in list_files(spark, "file://" + root, "**/*.csv").collect())
     assert got == ["a.csv", "x/b.csv", "x/y/c.csv"]
     assert sorted(r["relative_path"] for r in list_files(spark, "file://" + root, "*/*.csv").collect()) == ["x/b.csv"]
+
+
+def test_rest_loads_send_the_saved_mark_with_the_request(spark, tables_dir):
+    from tidewater.sources.rest_api import RecordedApi
+
+    pages = spark.read.parquet(os.path.join(tables_dir, "api_pages.parquet"))
+    specs = pd.read_parquet(os.path.join(tables_dir, "load_specs.parquet"))
+    spec_id = specs[specs.name == "helpdesk_tickets"].spec_id.iloc[0]
+    row = {"spec_id": spec_id, "name": "contacts_by_mark", "source_type": "rest_api", "dataset_name": "raw",
+           "source_config": json.dumps({"base_url": "https://api.test.invalid", "resources": [
+               {"name": "contacts", "endpoint": "contacts", "incremental": {"cursor_path": "modified"}}]}),
+           "source_credentials": "{}", "write_disposition": "append"}
+    api = RecordedApi(pages, spec_id)
+    dest = _dest(spark)
+    for load_id in ("L1", "L2"):
+        report = run_definition(spark, row, dest, load_id, {
+            "rest": lambda s, p, bound: api.records(p.table_name, p.cursor_path, bound)})
+        assert report.status == "success", report.error_message
+    assert api.requests[0]["params"] == {}
+    mark = dest.last_mark("raw", "contacts", "_cursor")
+    assert api.requests[1]["params"] == {"modified": mark}
+    # Nothing new after the mark: the second load only re-reads, and loads no row twice.
+    assert report.tables["contacts"] == 0

@@ -62,7 +62,8 @@ def rest_api_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     resolve_auth(spec.source_credentials)
     api = RecordedApi(pages, spec.spec_id)
     dest = Destination(spark, new_run_dir(spark, "rest-load"))
-    _require(run_definition(spark, row, dest, "L1", {"rest": lambda s, p: api.records(p.table_name)}))
+    _require(run_definition(spark, row, dest, "L1", {"rest": lambda s, p, bound: api.records(
+        p.table_name, p.cursor_path, bound)}))
     return table_counts(dest, spec.dataset_name)
 
 
@@ -75,7 +76,9 @@ def rest_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     dest = Destination(spark, new_run_dir(spark, "rest-incremental"))
     for load_id, as_of in (("R1", SPLIT_AT), ("R2", None)):
         api = RecordedApi(pages, spec.spec_id, as_of=as_of)
-        _require(run_definition(spark, row, dest, load_id, {"rest": lambda s, p, api=api: api.records(p.table_name)}))
+        # The saved mark travels with the request as parameter ``<cursor_path>``.
+        read = (lambda s, p, bound, api=api: api.records(p.table_name, p.cursor_path, bound))
+        _require(run_definition(spark, row, dest, load_id, {"rest": read}))
     contacts = dest.read(spec.dataset_name, "contacts") if dest.exists(spec.dataset_name, "contacts") else None
     if contacts is None:
         return spark.createDataFrame([], "run int, response_id bigint, idx int, contact_id bigint, modified bigint")
@@ -108,7 +111,7 @@ def merge_child_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         "response_id", "idx", "fetched_at", "record").checkpoint(eager=True)
     for load_id, early in (("L1", True), ("L2", False)):
         recs = records.where((F.col("fetched_at") < F.lit(SPLIT_AT)) == F.lit(early))
-        loads = rest_table_loads(spec, lambda p, recs=recs: recs, order_paths={"tickets": "updatedAt"})
+        loads = rest_table_loads(spec, lambda p, bound=None, recs=recs: recs, order_paths={"tickets": "updatedAt"})
         _require(load_tables(dest, spec.dataset_name, load_id, loads, spec.spec_id))
     if not dest.exists(spec.dataset_name, "tickets__tags"):
         return spark.createDataFrame([], "ticket_id bigint, list_idx int, value string")
@@ -133,7 +136,7 @@ def run_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = [r.asDict() for r in specs.join(due, "spec_id", "left_semi").orderBy("spec_id").collect()]
     dest = Destination(spark, new_run_dir(spark, "run-load"))
     sources = {
-        "rest": lambda s, p: RecordedApi(pages, s.spec_id).records(p.table_name),
+        "rest": lambda s, p, bound: RecordedApi(pages, s.spec_id).records(p.table_name, p.cursor_path, bound),
         "files": objects,
         "sql": lambda conn: SqlSource.connect(spark, conn),
     }

@@ -39,6 +39,8 @@ class TableLoad:
     children: Callable[[DataFrame], dict[str, DataFrame]] | None = None
     prepare: Callable[[DataFrame], DataFrame] | None = None
     identity: Callable[[DataFrame], Column] | None = None
+    # When true, ``source`` takes the cursor bound in force, so it can narrow the read itself.
+    bound_to_source: bool = False
 
     def row_identity(self, df: DataFrame) -> Column:
         """What makes two rows the same load of one record: the key, else the whole row."""
@@ -117,11 +119,10 @@ def load_tables(
             if t.disposition == "skip":
                 counts[t.name] = 0
                 continue
-            raw = t.source()
-            previous = None
+            previous = dest.last_mark(dataset, t.name, t.cursor) if t.cursor else None
+            bound = previous if previous is not None else t.initial_value
+            raw = t.source(bound) if t.bound_to_source else t.source()
             if t.cursor:
-                previous = dest.last_mark(dataset, t.name, t.cursor)
-                bound = previous if previous is not None else t.initial_value
                 raw = inc.cursor_filter(raw, t.cursor, bound)
                 if previous is not None:
                     seen = dest.seen_rows(dataset, t.name, t.cursor, previous)

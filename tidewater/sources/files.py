@@ -97,6 +97,35 @@ def list_files(spark: SparkSession, bucket_url: str, file_glob: str = "**/*") ->
     return select_files(listed, defs).drop("spec_id")
 
 
+# Spark reader and default options for each record format a file definition can name.
+_READERS = {
+    "csv": ("csv", {"header": "true", "escape": '"', "multiLine": "false"}),
+    "jsonl": ("json", {}),
+    "json": ("json", {}),
+    "parquet": ("parquet", {}),
+}
+
+
+def file_records(spark: SparkSession, bucket_url: str, file_glob: str = "**/*", fmt: str = "csv",
+                 schema=None, options: dict | None = None) -> DataFrame:
+    """Rows inside the files a glob selects, each with ``_file_url`` lineage.
+
+    The listing (metadata only) gives the exact files, so the glob's
+    ``**/`` semantics hold; Spark's own reader then splits and parses them in
+    parallel.  Pass ``schema`` to avoid an inference pass over the data.
+    """
+    kind, defaults = _READERS[fmt.lower()]
+    paths = [r["file_url"] for r in list_files(spark, bucket_url, file_glob).select("file_url").collect()]
+    reader = spark.read.format(kind).options(**{**defaults, **(options or {})})
+    if schema is not None:
+        reader = reader.schema(schema)
+    if not paths:
+        if schema is None:
+            raise ValueError(f"no files match {file_glob!r} below {bucket_url!r}")
+        return spark.createDataFrame([], schema).withColumn("_file_url", F.lit(None).cast("string"))
+    return reader.load(paths).withColumn("_file_url", F.col("_metadata.file_path"))
+
+
 def apply_bucket_credentials(spark: SparkSession, bucket_url: str, credentials: dict) -> None:
     """Set S3A options for one bucket only, so definitions with other keys do not interfere."""
     m = re.match(r"^s3a?://([^/]+)", bucket_url)

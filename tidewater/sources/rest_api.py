@@ -361,12 +361,17 @@ class RecordedApi:
         self.pages = pages.where(F.col("spec_id") == spec_id)
         if as_of is not None:
             self.pages = self.pages.where(F.col("fetched_at") < F.lit(as_of))
+        self.requests: list[dict] = []
 
     def records(self, resource: str, since_param: str | None = None, since=None) -> DataFrame:
         """``response_id, idx, fetched_at, record`` of one resource.
 
-        A cursor bound given as ``since`` is what a live request would carry;
-        recorded pages cannot be narrowed by it, so the loader still filters.
+        A cursor bound given as ``since`` is sent as request parameter
+        ``since_param``, as a live request would carry it; it is kept in
+        ``requests``.  Recorded pages cannot be narrowed by it, so the loader
+        still filters the records.
         """
+        params = {since_param: since} if since_param and since is not None else {}
+        self.requests.append({"resource": resource, "params": params})
         recs = page_records(self.pages.where(F.col("resource") == resource), with_fetched_at=True)
         return recs.select("response_id", "idx", "fetched_at", "record")
