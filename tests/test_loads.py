@@ -168,3 +168,22 @@ def test_rest_loads_send_the_saved_mark_with_the_request(spark, tables_dir):
     assert api.requests[1]["params"] == {"modified": mark}
     # Nothing new after the mark: the second load only re-reads, and loads no row twice.
     assert report.tables["contacts"] == 0
+
+
+def test_a_stored_column_keeps_its_type_across_loads(spark):
+    from tidewater.plans.run import rest_table_loads
+    from tidewater.plans.spec import LoadSpec
+
+    spec = LoadSpec("s", "s", "rest_api", {"base_url": "u", "resources": [{"name": "items", "endpoint": "items"}]},
+                    {}, "raw", "append")
+    dest = _dest(spark)
+    # Made-up records for the test: "priority" is a number first, text later.
+    batches = [[(1, 0, '{"id": 1, "priority": 2}')], [(2, 0, '{"id": 2, "priority": "high"}')]]
+    for load_id, recs in zip(("L1", "L2"), batches):
+        df = spark.createDataFrame(recs, "response_id long, idx int, record string").withColumn(
+            "fetched_at", F.current_timestamp())
+        report = load_tables(dest, "raw", load_id, rest_table_loads(spec, lambda p, bound=None, d=df: d))
+        assert report.status == "success", report.error_message
+    rows = {r["id"]: r for r in dest.read("raw", "items").collect()}
+    assert dict(dest.read("raw", "items").dtypes)["priority"] == "bigint"
+    assert rows[1]["priority"] == 2 and rows[2]["priority"] is None and rows[2]["priority__v_string"] == "high"

@@ -175,12 +175,20 @@ def _json_path(segs: Sequence[str]) -> str:
     return "$" + "".join(parts)
 
 
-def shape_of(leaves: DataFrame, sep: str = "__") -> TableShape:
+# Stored column types and the value kind each one holds.
+_KIND_OF_TYPE = {"bigint": "bigint", "int": "bigint", "double": "double", "float": "double",
+                 "boolean": "boolean", "timestamp": "timestamp", "string": "string"}
+
+
+def shape_of(leaves: DataFrame, sep: str = "__", stored: dict[str, str] | None = None) -> TableShape:
     """Gather the typed shape of one record set (one row per leaf path and kind reaches the driver).
 
     Columns are ordered by path; mixed kinds get typed siblings named
-    ``<column>__v_<kind>``.
+    ``<column>__v_<kind>``.  ``stored`` maps columns the destination table
+    already has to their types: such a column keeps its type, and values of
+    other kinds go to siblings, so no load retypes a stored column.
     """
+    stored = stored or {}
     counts = path_kind_counts(leaves).collect()
     raw: dict[str, dict[str, int]] = {}
     sources: dict[str, list[list[str]]] = {}
@@ -212,6 +220,16 @@ def shape_of(leaves: DataFrame, sep: str = "__") -> TableShape:
             node = node.children.setdefault(name, TableShape(columns=[]))
         leaf = parts[-1].strip(".")
         segs_list = sorted(sources.get(path, []))
+        column = "value" if leaf == "" else leaf.replace(".", sep)
+        kept_kind = _KIND_OF_TYPE.get(stored.get(column, ""))
+        if len(parts) == 1 and kept_kind is not None:
+            chosen = kept_kind
+            if chosen == "bigint":
+                # The stored column is bigint: fractions of this batch go to a sibling, not widen it.
+                kinds = dict(raw[path])
+            elif chosen == "double" and "bigint" in kinds:
+                kinds = dict(kinds)
+                kinds["double"] = kinds.get("double", 0) + kinds.pop("bigint")
         if leaf == "":
             node.element_kind = chosen
             node.element_siblings = [k for k in sorted(kinds, key=KIND_ORDER.index) if k != chosen]

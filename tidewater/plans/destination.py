@@ -370,6 +370,14 @@ class Destination:
             return None
         return ", ".join(f"`{n}` {t}" for n, t in json.loads(latest[0]["columns"]))
 
+    def recorded_types(self, dataset: str, table: str) -> dict[str, str]:
+        """Column name to type of the latest recorded schema (empty for a new table)."""
+        if table.startswith("_meta_") or not self.exists(dataset, SCHEMAS_TABLE):
+            return {}
+        latest = (self.read(dataset, SCHEMAS_TABLE).where(F.col("table_name") == table)
+                  .orderBy(F.col("version").desc()).select("columns").limit(1).collect())
+        return {n: t for n, t in json.loads(latest[0]["columns"])} if latest else {}
+
     def record_schema(self, dataset: str, table: str, df: DataFrame, load_id: str) -> bool:
         """Add a ``_meta_schemas`` row when a table's column set or types change."""
         cols = json.dumps([[f.name, f.dataType.simpleString()] for f in df.schema.fields])

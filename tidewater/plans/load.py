@@ -37,7 +37,7 @@ class TableLoad:
     initial_value: Any = None
     as_of: Any = None
     children: Callable[[DataFrame], dict[str, DataFrame]] | None = None
-    prepare: Callable[[DataFrame], DataFrame] | None = None
+    prepare: Callable[[DataFrame, dict], DataFrame] | None = None
     identity: Callable[[DataFrame], Column] | None = None
     # When true, ``source`` takes the cursor bound in force, so it can narrow the read itself.
     bound_to_source: bool = False
@@ -137,7 +137,11 @@ def load_tables(
             if staged:
                 # Parent and child tables derive from one staged copy of the batch.
                 raw = raw.checkpoint(eager=True)
-            parent = t.prepare(raw) if t.prepare is not None else raw
+            if t.prepare is not None:
+                # Stored columns keep their types: normalisation sees what the table already holds.
+                parent = t.prepare(raw, dest.recorded_types(dataset, t.name))
+            else:
+                parent = raw
             if t.key and any(k not in parent.columns for k in t.key):
                 # No record carried the key: an empty batch loads nothing; keyless records fail the merge.
                 if raw.limit(1).count() == 0:
