@@ -349,16 +349,18 @@ class Destination:
         return seen.select(F.col("row_identity").alias("_identity")).distinct()
 
     def last_mark(self, dataset: str, table: str, cursor: str):
-        """The latest mark saved by a successful load, as JSON-decoded text (or None)."""
+        """The mark saved by the latest successful load, JSON-decoded (or None)."""
         if not self.exists(dataset, CURSORS_TABLE):
             return None
         marks = self.read(dataset, CURSORS_TABLE).where(
             (F.col("table_name") == table) & (F.col("cursor_path") == cursor))
-        if self.exists(dataset, LOADS_TABLE):
-            ok = self.read(dataset, LOADS_TABLE).where(F.col("status") == "success").select("load_id").distinct()
-            marks = marks.join(ok, "load_id", "left_semi")
-        values = [json.loads(r["mark"]) for r in marks.select("mark").collect()]
-        return max(values) if values else None
+        if not self.exists(dataset, LOADS_TABLE):
+            return None
+        ok = self.read(dataset, LOADS_TABLE).where(F.col("status") == "success").groupBy("load_id").agg(
+            F.max("completed_at").alias("_done"))
+        # A mark never moves back, so the latest successful load holds the greatest one.
+        latest = marks.join(ok, "load_id").agg(F.max_by("mark", "_done").alias("mark")).first()
+        return json.loads(latest["mark"]) if latest and latest["mark"] is not None else None
 
     def recorded_schema(self, dataset: str, table: str) -> str | None:
         """The latest schema recorded for a table, as a DDL string."""
