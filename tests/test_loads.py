@@ -187,3 +187,38 @@ def test_a_stored_column_keeps_its_type_across_loads(spark):
     rows = {r["id"]: r for r in dest.read("raw", "items").collect()}
     assert dict(dest.read("raw", "items").dtypes)["priority"] == "bigint"
     assert rows[1]["priority"] == 2 and rows[2]["priority"] is None and rows[2]["priority__v_string"] == "high"
+
+
+def test_rest_definition_load_counts_match_the_pages(spark, tables_dir):
+    pages = pd.read_parquet(os.path.join(tables_dir, "api_pages.parquet"))
+    specs = pd.read_parquet(os.path.join(tables_dir, "load_specs.parquet"))
+    spec_id = specs[specs.name == "helpdesk_tickets"].spec_id.iloc[0]
+    ok = pages[(pages.http_status == 200) & (pages.spec_id == spec_id)].sort_values(["fetched_at", "response_id"])
+    kept = ok.drop_duplicates(["spec_id", "resource", "request_url", "body"])
+    recs = {"tickets": [], "contacts": [], "agents": []}
+    for res, fetched, rid, body in zip(kept.resource, kept.fetched_at, kept.response_id, kept.body):
+        value = json.loads(body)
+        items = value.get("data") or [] if isinstance(value, dict) else value
+        recs[res] += [(fetched, i, rid, r) for i, r in enumerate(items)]
+    floor = pd.Timestamp("2025-01-01T00:00:00Z")
+    best = {}
+    for fetched, i, rid, r in recs["tickets"]:
+        ts = pd.to_datetime(r.get("updatedAt"), utc=True, errors="coerce") if isinstance(r.get("updatedAt"), str) else pd.NaT
+        if pd.isna(ts) or ts < floor:
+            continue
+        rank = (ts, fetched, i, rid)
+        if r["ticketId"] not in best or rank > best[r["ticketId"]][0]:
+            best[r["ticketId"]] = (rank, r)
+    tickets = [r for _, r in best.values()]
+    want = {
+        "tickets": len(tickets),
+        "tickets__tags": sum(len(r.get("tags") or []) for r in tickets),
+        "tickets__comments": sum(len(r.get("comments") or []) for r in tickets),
+        "contacts": len(recs["contacts"]),
+        "contacts__phones": sum(len(r.get("phones") or []) for _, _, _, r in recs["contacts"]),
+        "agents": len(recs["agents"]),
+        "agents__groups": sum(len(r.get("groups") or []) for _, _, _, r in recs["agents"]),
+    }
+    want = {k: v for k, v in want.items() if v or k in ("tickets", "contacts", "agents")}
+    got = {r["table_name"]: r["rows"] for r in loads.rest_api_load(spark, tables_dir).collect()}
+    assert {k: v for k, v in got.items() if v or k in want} == want
