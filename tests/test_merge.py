@@ -87,3 +87,15 @@ def test_lineage_ids_are_distinct_and_repeatable(spark, tables_dir):
     first = {r["_row_id"] for r in add_lineage(rows, "L1").collect()}
     again = {r["_row_id"] for r in add_lineage(rows, "L1").collect()}
     assert len(first) == rows.count() and first == again
+
+
+def test_large_groups_of_copies_get_distinct_repeatable_ids(spark):
+    from tidewater.plans.destination import add_lineage
+
+    # Made-up rows for the test: one row repeated 3000 times beside 6000 distinct ones.
+    rows = spark.createDataFrame([(0, "same")] * 3000 + [(i, f"r{i}") for i in range(1, 6001)],
+                                 "id long, s string").repartition(7)
+    first = add_lineage(rows, "L9").select("_row_id").collect()
+    again = add_lineage(rows, "L9").select("_row_id").collect()
+    assert len({r[0] for r in first}) == 9000
+    assert {r[0] for r in first} == {r[0] for r in again}

@@ -29,7 +29,7 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,8 +51,8 @@ def add_lineage(df: DataFrame, load_id: str, key: Sequence[str] | None = None,
     tables), so a row keeps its id across loads.  Other rows hash the load id,
     the whole row and an occurrence number, so identical rows get distinct
     ids and a rerun of the same input gives the same ids.  Occurrences are
-    numbered within each input partition, so even a very large group of
-    identical rows is split across tasks.
+    numbered within each input partition by an Arrow pass over the partition:
+    no shuffle, and a large group of identical rows stays split across tasks.
     """
     data_cols = [c for c in df.columns if c not in (LOAD_ID, ROW_ID)]
     if ROW_ID in df.columns and not key and not history:
@@ -65,11 +65,36 @@ def add_lineage(df: DataFrame, load_id: str, key: Sequence[str] | None = None,
             return stamped.withColumn(ROW_ID, F.sha2(F.to_json(F.array(*parts)), 256))
         return stamped.withColumn(ROW_ID, keyed_row_id(stamped, key))
     fp = row_fingerprint(df, data_cols)
-    stamped = stamped.withColumn("_fp", fp).withColumn("_part", F.spark_partition_id())
-    w = Window.partitionBy("_fp", "_part").orderBy("_fp")
-    occ = F.row_number().over(w)
-    rid = F.sha2(F.concat_ws("|", F.lit(load_id), F.col("_fp"), F.col("_part").cast("string"), occ.cast("string")), 256)
-    return stamped.withColumn(ROW_ID, rid).drop("_fp", "_part")
+    stamped = (stamped.withColumn("_fp", fp).withColumn("_part", F.spark_partition_id())
+               .withColumn("_copy_key", F.xxhash64("_fp")))
+    out_schema = T.StructType(list(stamped.schema.fields) + [T.StructField("_occ", T.LongType(), False)])
+    numbered = stamped.mapInArrow(_number_copies, out_schema)
+    rid = F.sha2(F.concat_ws("|", F.lit(load_id), F.col("_fp"), F.col("_part").cast("string"),
+                             F.col("_occ").cast("string")), 256)
+    return numbered.withColumn(ROW_ID, rid).drop("_fp", "_part", "_occ", "_copy_key")
+
+
+def _number_copies(batches):
+    """Occurrence number of each row among identical rows of its partition.
+
+    Runs per partition on Arrow batches, so the batch keeps its partitioning
+    and is never shuffled; counts carry over from one batch to the next.
+    Copies are counted by a 64-bit hash of the row fingerprint to keep the
+    per-task state small; the id itself hashes the full fingerprint, so a
+    rare collision only changes an occurrence number, never makes ids equal.
+    """
+    import pyarrow as pa
+
+    seen: dict[int, int] = {}
+    for batch in batches:
+        fp = batch.column(batch.schema.get_field_index("_copy_key")).to_pandas()
+        before = fp.map(seen).fillna(0).astype("int64")
+        occ = before + fp.groupby(fp, sort=False).cumcount() + 1
+        for key, n in fp.value_counts(sort=False).items():
+            seen[int(key)] = seen.get(int(key), 0) + int(n)
+        yield pa.RecordBatch.from_arrays(
+            batch.columns + [pa.array(occ.to_numpy(), type=pa.int64())],
+            schema=batch.schema.append(pa.field("_occ", pa.int64())))
 
 
 @dataclass
