@@ -55,3 +55,12 @@ def test_cursor_bound_text_is_an_instant(spark):
     assert inc.cursor_filter(df, "ts", "2025-02-15T00:00:00Z").count() == 0
     with pytest.raises(ValueError):
         inc.cursor_filter(df, "missing", "2025-01-01")
+
+
+@pytest.mark.parametrize("parts", [1, 6, 17])
+def test_previous_values_in_key_equal_a_bounded_window(spark, skewed, parts):
+    got = inc.previous_values_in_key(skewed.where(F.col("v").isNotNull()), ["k"], ["t"], "v", 4, "prev",
+                                     partitions=parts)
+    w = Window.partitionBy("k").orderBy("t").rowsBetween(-4, -1)
+    want = skewed.where(F.col("v").isNotNull()).withColumn("prev", F.collect_list("v").over(w))
+    assert {(r["t"], tuple(r["prev"])) for r in got.collect()} == {(r["t"], tuple(r["prev"])) for r in want.collect()}

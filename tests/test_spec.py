@@ -121,3 +121,29 @@ def test_name_examples(key, want):
 ])
 def test_glob_semantics(glob, path, hit):
     assert bool(re.match(glob_to_regex(glob), path)) is hit
+
+
+def test_volume_anomaly_matches_a_plain_computation(spark, tables_dir):
+    import os
+    import statistics
+
+    import pandas as pd
+
+    from tidewater.jobs import control
+
+    r = pd.read_parquet(os.path.join(tables_dir, "run_attempts.parquet")).drop_duplicates("attempt_id")
+    r = r[(r.status == "success") & r.rows_loaded.notna()].copy()
+    r["start"] = pd.to_datetime(r.started_at, utc=True, format="ISO8601")
+    want = {}
+    for _, g in r.sort_values(["start", "attempt_id"]).groupby("spec_id"):
+        vals = list(g.rows_loaded.astype(float))
+        for i, (lid, x) in enumerate(zip(g.load_id, vals)):
+            prev = vals[max(0, i - 20):i]
+            if len(prev) < 5:
+                continue
+            m = statistics.median(prev)
+            d = statistics.median([abs(v - m) for v in prev])
+            want[lid] = (m, round(abs(x - m) / max(d, 1), 9))
+    got = {row["load_id"]: (row["baseline_median"], round(row["score"], 9))
+           for row in control.load_volume_anomaly(spark, tables_dir).collect()}
+    assert got == want

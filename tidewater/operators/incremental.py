@@ -190,6 +190,46 @@ def previous_in_key(
     return joined.withColumn(out, prev).drop(pid, "_pk_prev_key", "_pk_prev", "_pk_last")
 
 
+def previous_values_in_key(
+    df: DataFrame, key: Sequence[str], order: Sequence[str], value: str, n: int, out: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out``: the up to ``n`` previous values of the same key in ``order`` (oldest first).
+
+    Rows are range-partitioned by key and order.  Within a partition a
+    bounded window collects the previous values; rows near a partition's
+    start complete their list from the last ``n`` rows of all earlier
+    partitions (a table of ``partitions * n`` entries).  Range order keeps a
+    key's rows contiguous, so those last rows hold the key's latest values.
+    """
+    key, order = list(key), list(order)
+    spark = df.sparkSession
+    parts = partitions or max(spark.sparkContext.defaultParallelism, 1)
+    pid = "_pv_pid"
+    ranged = df.repartitionByRange(parts, *key, *order).withColumn(pid, F.spark_partition_id()).checkpoint(eager=True)
+    k = F.struct(*[F.col(c) for c in key])
+    local_w = Window.partitionBy(pid, *key).orderBy(*order).rowsBetween(-n, -1)
+    local = ranged.withColumn("_pv_local", F.collect_list(value).over(local_w))
+    # The last n rows of each partition, in order, then the last n rows before each partition.
+    rank_w = Window.partitionBy(pid).orderBy(*[F.col(c).desc() for c in key + order])
+    tails = (
+        ranged.withColumn("_pv_rank", F.row_number().over(rank_w)).where(F.col("_pv_rank") <= n)
+        .groupBy(pid).agg(F.sort_array(F.collect_list(F.struct(
+            F.struct(*[F.col(c) for c in key + order]).alias("o"), k.alias("k"), F.col(value).alias("v")))).alias("_pv_tail"))
+    )
+    before_w = Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
+    carried = tails.select(pid, F.flatten(F.collect_list("_pv_tail").over(before_w)).alias("_pv_before"))
+    carried = carried.select(pid, F.slice("_pv_before", F.greatest(F.size("_pv_before") - n + 1, F.lit(1)), n)
+                             .alias("_pv_before"))
+    joined = local.join(F.broadcast(carried), pid, "left")
+    same_key = F.transform(F.filter(F.coalesce("_pv_before", F.array().cast(
+        carried.schema["_pv_before"].dataType)), lambda e: e["k"] == k), lambda e: e["v"])
+    missing = F.greatest(F.lit(n) - F.size("_pv_local"), F.lit(0))
+    earlier = F.slice(same_key, F.greatest(F.size(same_key) - missing + 1, F.lit(1)), n)
+    full = F.when(missing > 0, F.concat(F.when(missing > 0, earlier), F.col("_pv_local"))).otherwise(F.col("_pv_local"))
+    return joined.withColumn(out, full).drop(pid, "_pv_local", "_pv_before")
+
+
 def extract_marks(rows: DataFrame, cursor: str, initial, batch: str = "extract_id",
                   batch_time: str = "extracted_at") -> DataFrame:
     """One row per extract with its order and the marks around it.
