@@ -4,10 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import exact_dedup, packing, source_mixing
+from tidewater.llm import (
+    exact_dedup,
+    language_id,
+    license_scan,
+    lm_scoring,
+    ngram_join,
+    packing,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    source_mixing,
+)
 from tidewater.session import read_table
 
 
@@ -20,6 +31,23 @@ def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, tables_dir, "documents"), default_tokenizer())
 
 
+def _remainder(divisor: int) -> Column:
+    """Splits documents for learning and testing by a checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the documents hold e-mail and IP addresses, card and phone numbers."""
+    return personal_data.find_personal_data(read_table(spark, tables_dir, "documents"))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, by models that learned from two thirds of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    models = language_id.train(docs.filter(language_id.learned_rows()))
+    return language_id.identify_languages(docs, models).withColumn("held_out", F.coalesce(_remainder(3) == 1, F.lit(False)))
+
+
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents with equal text, and the one of each group that stays."""
     return exact_dedup.exact_copies(read_table(spark, tables_dir, "documents"))
@@ -29,3 +57,30 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The corpus with small sources lifted: repeated or left out documents, in random order."""
     docs = read_table(spark, tables_dir, "documents")
     return source_mixing.mix_sources(docs, source_mixing.tempered_weights(docs))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word runs with one another, directly or in steps."""
+    return ngram_join.similar_groups(read_table(spark, tables_dir, "documents"))
+
+
+def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents judged by quality rules whose cutoffs spare good documents."""
+    return quality_rules.judge_quality(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's probability under a language model of the other six sevenths of the corpus."""
+    return lm_scoring.score_texts(read_table(spark, tables_dir, "documents"), _remainder(7) == 2)
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licenses that the documents name."""
+    return license_scan.scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's probability of being labelled good."""
+    return quality_classifier.score_quality(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), _remainder(5) == 0)

@@ -265,6 +265,22 @@ def identify_languages(docs: DataFrame, models: LanguageModels | None, id_col: s
     return _scored(texts, models, id_col, kind).select(F.col("id").alias(id_col), "lang_pred", "score", "accepted")
 
 
+def keep_known(docs: DataFrame, models: LanguageModels | None, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text a model accepts, with all their columns."""
+    if models is None:
+        return docs.limit(0)
+    position = docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in runs(batch.column(position)):
+                entropy, n = models.entropies(run)
+                accepted = (n > 0) & models.accepts(entropy, n, entropy.argmin(1))
+                yield batch.slice(run.first, run.last - run.first).filter(pa.array(accepted))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def learned_rows(id_col: str = "doc_id") -> Column:
     """Rows that may be learned from: two thirds, by a checksum of the id; the others are held out."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 3 != 1, F.lit(True))
