@@ -163,7 +163,7 @@ def _links(family: DataFrame, similarity: int) -> DataFrame:
     ``removed``, the n-grams that only the set or only the leader has.  Two sets
     are linked when their difference is at most ``(size + size) * share``.  If x
     is not linked with the leader and is linked with y, their differences from
-    the leader have n-grams in common, and more than a known part of y's.
+    the leader have n-grams in common, and more than about half of y's.
     """
     apart, whole = 100 - similarity, 100 + similarity
     family = family.withColumn("far", F.size("added") + F.size("removed"))
@@ -172,11 +172,17 @@ def _links(family: DataFrame, similarity: int) -> DataFrame:
     others = family.filter(~linked)
     if others.isEmpty():
         return direct
-    # The n-grams that a set adds are rare in its family and come first.
-    family = family.withColumn("difference", F.concat(F.array_sort("added"), F.array_sort("removed")))
+    # Rare n-grams come first, so that few sets meet at one.
+    every = family.select("leader", "set", F.explode(F.concat("added", "removed")).alias("gram"))
+    known = every.join(every.groupBy("leader", "gram").agg(F.count("*").alias("n")), ["leader", "gram"])
+    ordered = known.groupBy("set").agg(F.array_sort(F.collect_list(F.struct("n", "gram")))["gram"].alias("difference"))
+    family = stage(family.drop("added", "removed").join(ordered, "set", "left").withColumn(
+        "difference", F.coalesce("difference", F.array().cast("array<bigint>"))), "ordered-differences")
+    linked = F.col("far") * whole <= (F.col("size") + F.col("leader_size")) * apart
     within = F.floor((F.col("size") + F.floor(F.col("size") * 100 / similarity)) * apart / whole)
     probe = F.least(F.col("far"), within + 1)
-    shared = F.floor(F.col("far") * (whole - apart) / (2 * whole))
+    larger = F.greatest(F.col("size") - F.col("leader_size"), F.lit(0))
+    shared = F.greatest(F.floor((F.col("far") * whole - larger * apart) / (2 * whole)), F.lit(0))
     y = family.select(
         "leader", F.col("set").alias("b"), F.explode(F.slice("difference", 1, (F.col("far") - shared).cast("int"))).alias("gram"))
     x = family.filter(~linked).select(
@@ -204,14 +210,19 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = stage(_indexed(texts, words, similarity, kind).withColumn("row", F.monotonically_increasing_id()), "sets")
     sets = stage(
-        rows.filter("size > 0").groupBy("s1", "s2", "size").agg(F.min("id").alias("least"), F.min("row").alias("set")),
+        rows.filter("size > 0").groupBy("s1", "s2", "size").agg(F.min("id").alias("least"), F.min("row").alias("set"), F.max(F.size("blocks")).alias("blocks")),
         "distinct-sets")
     lists = rows.join(sets.select(F.col("set").alias("row")), "row", "left_semi").select(
         F.col("row").alias("set"), F.explode("blocks").alias("block"))
     first = lists.groupBy("block").agg(F.min("set").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    families = smallest_reachable(lists.join(first, "block").select(F.col("set").alias("a"), F.col("first").alias("b")))
-    members = stage(families.join(sets, families["node"] == sets["set"]).select(
-        "set", F.col("root").alias("leader"), "size", "s1", "s2"), "families")
+    agreeing = stage(lists.join(first, "block").groupBy("set", "first").agg(F.count("*").alias("n")), "agreeing-sets")
+    families = smallest_reachable(agreeing.select(F.col("set").alias("a"), F.col("first").alias("b")))
+    # The set that agrees with others on most of its blocks leads: it has the fewest n-grams of its own.
+    members = families.join(sets, families["node"] == sets["set"]).join(
+        agreeing.groupBy("set").agg(F.sum("n").alias("n")), "set").drop("node", "least")
+    leaders = members.groupBy("root").agg(F.max(F.struct(F.col("n") / F.col("blocks"), -F.col("set"))).alias("best"))
+    members = stage(members.join(leaders, "root").select(
+        "set", (-F.col("best.col2")).alias("leader"), "size", "s1", "s2"), "families")
 
     grams = _grams_of(texts, members, words).join(members, ["s1", "s2"]).select("set", "leader", "size", "grams")
     grams = stage(grams.dropDuplicates(["set"]), "family-sets")
