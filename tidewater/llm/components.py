@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.staging import stage
+from tidewater.llm.staging import release, stage
 
 
 def smallest_reachable(edges: DataFrame) -> DataFrame:
@@ -26,6 +26,7 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
             moved = step.select(F.col("node").alias("root"), "next")
             roots = stage(roots.join(moved, "root", "left").select("node", F.coalesce("next", "root").alias("root")), "roots")
         left, right = step.toDF("a", "new_a"), step.toDF("b", "new_b")
-        edges = stage(edges.join(left, "a").join(right, "b").filter("new_a <> new_b").select(
+        done, edges = edges, stage(edges.join(left, "a").join(right, "b").filter("new_a <> new_b").select(
             F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct(), "edges")
+        release(done)
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")) if roots is None else roots

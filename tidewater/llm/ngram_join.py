@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import smallest_reachable
-from tidewater.llm.staging import stage
+from tidewater.llm.staging import release, stage
 from tidewater.llm.text_arrays import Run, mixed, runs, windows
 
 WORDS = 3
@@ -39,6 +39,7 @@ SPARE = 2
 #: Sets are indexed by size; each class of sizes is this much wider than the one before.
 CLASS_WIDTH = 1.5
 FILTER_BITS = 1 << 26
+COUNT_SLOTS = 1 << 21
 
 
 def shingles(run: Run, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -156,38 +157,75 @@ def _grams_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     return docs.select("text").mapInArrow(grams, "s1 long, s2 long, grams array<long>")
 
 
+def _rare_first(family: DataFrame) -> DataFrame:
+    """Sort each difference by how often its n-grams occur in all differences, so that few sets meet at one.
+
+    Counts are kept in a table of fixed size.  Where n-grams share an entry the
+    order is less apt, but it is the same for all sets, and results do not depend on it.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNT_SLOTS, np.int64)
+        for batch in batches:
+            total += np.bincount(batch.column(0).flatten().to_numpy() % COUNT_SLOTS, minlength=COUNT_SLOTS)
+        slots = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], ["slot", "n"])
+
+    counts = family.select("difference").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    table = np.zeros(COUNT_SLOTS, np.int64)
+    counts = counts.toPandas()
+    table[counts["slot"]] = counts["n"]
+    sent = family.sparkSession.sparkContext.broadcast(table)
+    at = family.columns.index("difference")
+
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(at)
+            grams, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+            order = np.lexsort((grams, sent.value[grams % COUNT_SLOTS], np.repeat(np.arange(len(sizes)), sizes)))
+            ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+            columns = list(batch.columns)
+            columns[at] = pa.ListArray.from_arrays(ends, pa.array(grams[order]))
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
+
+    return family.mapInArrow(sort, family.schema)
+
+
 def _links(family: DataFrame, similarity: int) -> DataFrame:
     """Links within families, enough of them to connect all linked sets: pairs (``a``, ``b``).
 
-    ``family`` holds for each set its ``leader``, both sizes and ``added`` and
-    ``removed``, the n-grams that only the set or only the leader has.  Two sets
+    ``family`` holds for each set its ``leader``, both sizes and ``difference``,
+    the n-grams that only one of set and leader has.  Two sets
     are linked when their difference is at most ``(size + size) * share``.  If x
     is not linked with the leader and is linked with y, their differences from
     the leader have n-grams in common, and more than about half of y's.
     """
     apart, whole = 100 - similarity, 100 + similarity
-    family = family.withColumn("far", F.size("added") + F.size("removed"))
+    family = family.withColumn("far", F.size("difference"))
     linked = F.col("far") * whole <= (F.col("size") + F.col("leader_size")) * apart
     direct = family.filter(linked).select(F.col("set").alias("a"), F.col("leader").alias("b"))
     others = family.filter(~linked)
     if others.isEmpty():
         return direct
-    # Rare n-grams come first, so that few sets meet at one.
-    every = family.select("leader", "set", F.explode(F.concat("added", "removed")).alias("gram"))
-    known = every.join(every.groupBy("leader", "gram").agg(F.count("*").alias("n")), ["leader", "gram"])
-    ordered = known.groupBy("set").agg(F.array_sort(F.collect_list(F.struct("n", "gram")))["gram"].alias("difference"))
-    family = stage(family.drop("added", "removed").join(ordered, "set", "left").withColumn(
-        "difference", F.coalesce("difference", F.array().cast("array<bigint>"))), "ordered-differences")
+    family = stage(_rare_first(family), "ordered-differences")
     linked = F.col("far") * whole <= (F.col("size") + F.col("leader_size")) * apart
     within = F.floor((F.col("size") + F.floor(F.col("size") * 100 / similarity)) * apart / whole)
     probe = F.least(F.col("far"), within + 1)
     larger = F.greatest(F.col("size") - F.col("leader_size"), F.lit(0))
     shared = F.greatest(F.floor((F.col("far") * whole - larger * apart) / (2 * whole)), F.lit(0))
-    y = family.select(
-        "leader", F.col("set").alias("b"), F.explode(F.slice("difference", 1, (F.col("far") - shared).cast("int"))).alias("gram"))
-    x = family.filter(~linked).select(
-        "leader", F.col("set").alias("a"), F.explode(F.slice("difference", 1, probe.cast("int"))).alias("gram"))
-    pairs = x.join(y, ["leader", "gram"]).filter("a <> b").select("a", "b").distinct()
+    indexed = F.when(linked, F.col("far") - shared).otherwise(F.least(F.col("far") - shared, probe))
+
+    def postings(rows: DataFrame, name: str, prefix) -> DataFrame:
+        return rows.select(
+            "leader", F.col("set").alias(name), F.col("size").alias(f"size_{name}"), F.col("far").alias(f"far_{name}"),
+            F.posexplode(F.slice("difference", 1, prefix.cast("int"))).alias(f"at_{name}", "gram"))
+
+    met = postings(family.filter(~linked), "a", probe).join(postings(family, "b", indexed), ["leader", "gram"])
+    needed = (F.col("far_a") + F.col("far_b") - (F.col("size_a") + F.col("size_b")) * apart / whole) / 2
+    # What lies behind the last common n-gram of a pair is all that it can still have in common.
+    pairs = met.filter("a <> b").groupBy("a", "b", needed.alias("needed"), "far_a", "far_b").agg(
+        F.count("*").alias("n"), F.max("at_a").alias("at_a"), F.max("at_b").alias("at_b")).filter(
+        F.col("n") + F.least(F.col("far_a") - F.col("at_a"), F.col("far_b") - F.col("at_b")) - 1 >= F.col("needed") - 1e-6
+    ).select("a", "b")
     sides = [family.select(F.col("set").alias(s), F.col("size").alias(f"size_{s}"), F.col("difference").alias(f"d_{s}"))
              for s in "ab"]
     both = pairs.join(sides[0], "a").join(sides[1], "b")
@@ -208,14 +246,16 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = stage(_indexed(texts, words, similarity, kind).withColumn("row", F.monotonically_increasing_id()), "sets")
+    indexed = stage(_indexed(texts, words, similarity, kind).withColumn("row", F.monotonically_increasing_id()), "index")
+    rows = stage(indexed.withColumn("blocks", F.size("blocks")), "sets")
     sets = stage(
-        rows.filter("size > 0").groupBy("s1", "s2", "size").agg(F.min("id").alias("least"), F.min("row").alias("set"), F.max(F.size("blocks")).alias("blocks")),
+        rows.filter("size > 0").groupBy("s1", "s2", "size").agg(F.min("id").alias("least"), F.min("row").alias("set"), F.max("blocks").alias("blocks")),
         "distinct-sets")
-    lists = rows.join(sets.select(F.col("set").alias("row")), "row", "left_semi").select(
+    lists = indexed.join(sets.select(F.col("set").alias("row")), "row", "left_semi").select(
         F.col("row").alias("set"), F.explode("blocks").alias("block"))
     first = lists.groupBy("block").agg(F.min("set").alias("first"), F.count("*").alias("n")).filter("n > 1")
     agreeing = stage(lists.join(first, "block").groupBy("set", "first").agg(F.count("*").alias("n")), "agreeing-sets")
+    release(indexed)
     families = smallest_reachable(agreeing.select(F.col("set").alias("a"), F.col("first").alias("b")))
     # The set that agrees with others on most of its blocks leads: it has the fewest n-grams of its own.
     members = families.join(sets, families["node"] == sets["set"]).join(
@@ -230,9 +270,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "leader", F.col("size").alias("leader_size"), F.col("grams").alias("leader_grams"))
     family = stage(
         grams.join(leaders, "leader").select(
-            "set", "leader", "size", "leader_size", F.array_except("grams", "leader_grams").alias("added"),
-            F.array_except("leader_grams", "grams").alias("removed")),
+            "set", "leader", "size", "leader_size", F.concat(
+                F.array_except("grams", "leader_grams"), F.array_except("leader_grams", "grams")).alias("difference")),
         "family-differences")
+    release(grams)
     groups = smallest_reachable(_links(family, similarity))
     placed = stage(sets.join(groups, sets["set"] == groups["node"], "left").select(
         "s1", "s2", "least", F.coalesce("root", "set").alias("group")), "groups")

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
 from tidewater.session import new_run_dir
 
+#: Spark then removes a query's shuffle files when it ends; nothing reads them again once its result is written.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet below the shared run folder and read it back.
@@ -13,6 +20,20 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     This cuts the lineage: a lost executor costs only the tasks that read the
     table, and ids or samples drawn once stay as they were.
     """
-    path = f"{new_run_dir(df.sparkSession, label)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{new_run_dir(spark, label)}/table"
+    before = spark.conf.get(CLEAN_UP, "false")
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    table = spark.read.schema(df.schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Delete a staged table that nothing reads any more."""
+    path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_written.pop(table))
+    path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
