@@ -106,7 +106,8 @@ def value_kind(v: Column) -> Column:
     Whole numbers are bigint and fractions double; variant parsing stores a
     written fraction such as ``5.0`` as a scale-0 decimal below 19 digits, so
     that form counts as double.  Text is a timestamp only when it is a full
-    ISO-8601 date-time with zone.  Null, objects and arrays have no kind.
+    ISO-8601 date-time with zone that exists, and a whole number too large for
+    bigint stays text.  Null, objects and arrays have no kind.
     """
     t = F.schema_of_variant(v)
     precision = F.regexp_extract(t, r"^DECIMAL\((\d+),(\d+)\)$", 1)
@@ -114,10 +115,11 @@ def value_kind(v: Column) -> Column:
     text = F.try_variant_get(v, "$", "string")
     return (
         F.when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("bigint"))
-        .when((scale == "0") & (precision.cast("int") >= 19), F.lit("bigint"))
+        .when((scale == "0") & (precision.cast("int") >= 19),
+              F.when(F.try_variant_get(v, "$", "bigint").isNotNull(), F.lit("bigint")).otherwise(F.lit("string")))
         .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.lit("double"))
         .when(t == "BOOLEAN", F.lit("boolean"))
-        .when(t == "STRING", F.when(text.rlike(ISO_INSTANT_PATTERN), F.lit("timestamp")).otherwise(F.lit("string")))
+        .when(t == "STRING", F.when(text.rlike(ISO_INSTANT_PATTERN) & F.try_to_timestamp(text).isNotNull(), F.lit("timestamp")).otherwise(F.lit("string")))
     )
 
 

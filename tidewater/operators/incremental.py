@@ -82,17 +82,19 @@ def high_water_mark(df: DataFrame, cursor: str, previous=None):
     """The mark a batch leaves: the greater of ``previous`` and the batch maximum.
 
     Returns a Python scalar (one aggregate); an empty batch keeps ``previous``.
+    Marks of ``timestamp`` cursors are in UTC with their zone, whatever the
+    time zone of this process; a previous mark without a zone is read as UTC.
     """
     _check_column(df, cursor)
     batch_max = df.agg(F.max(cursor).alias("m")).first()["m"]
     if batch_max is None:
         return previous
+    if isinstance(df.select(cursor).schema[0].dataType, T.TimestampType):
+        batch_max = batch_max.astimezone(timezone.utc)  # Spark hands out times of the local zone, unmarked
+        if isinstance(previous, datetime) and previous.tzinfo is None:
+            previous = previous.replace(tzinfo=timezone.utc)
     if previous is None:
         return batch_max
-    if isinstance(batch_max, datetime) and isinstance(previous, datetime):
-        if (batch_max.tzinfo is None) != (previous.tzinfo is None):
-            batch_max = batch_max.replace(tzinfo=None)
-            previous = previous.astimezone(timezone.utc).replace(tzinfo=None) if previous.tzinfo else previous
     return max(batch_max, previous)
 
 

@@ -146,17 +146,28 @@ class Destination:
         empty DataFrame with the schema recorded when it was written.
         """
         path = self.path(dataset, table)
-        try:
-            inferred = self.spark.read.option("mergeSchema", "true").parquet(path).schema
-        except Exception:
+        if not self._has_data(path):
             recorded = self.recorded_schema(dataset, table)
-            if recorded is None:
-                raise
-            return self.spark.createDataFrame([], recorded)
+            if recorded is not None:
+                return self.spark.createDataFrame([], recorded)
+        inferred = self.spark.read.option("mergeSchema", "true").parquet(path).schema
         fields = [T.StructField(f.name, T.StringType() if f.name == LOAD_ID else f.dataType, True)
                   for f in inferred.fields]
         return self.spark.read.schema(T.StructType(fields)).option("mergeSchema", "true").parquet(path)
 
+    def _has_data(self, path: str) -> bool:
+        """Whether any data file lies below ``path``. A damaged file counts, so reading it fails."""
+        fs, p = self._fs(path)
+        files = fs.listFiles(p, True) if fs.exists(p) else None
+        while files is not None and files.hasNext():
+            if not files.next().getPath().getName().startswith(("_", ".")):
+                return True
+        return False
+
+    def _is_child(self, dataset: str, child: str, table: str) -> bool:
+        """Whether ``child`` was written as a child table of ``table``, and does not just share its prefix."""
+        return child.startswith(f"{table}__") and ROOT_ID in self.read(dataset, child).columns
+
     # -- writes ------------------------------------------------------------
     def _ensure_dataset(self, dataset: str) -> None:
         if self.register:
@@ -214,10 +225,14 @@ class Destination:
             else:
                 writer = writer.option("partitionOverwriteMode", "static")
                 for child in self.tables(dataset):
-                    if child.startswith(f"{table}__"):
+                    if self._is_child(dataset, child, table):
                         self._clear(dataset, child)
             writer.parquet(path)
             partitioned = True
+            attempt = f"{path}/{LOAD_ID}={load_id}"
+            if disposition == "append" and self._has_data(attempt) and batch.isEmpty():
+                # An earlier attempt of this load left rows, and this one found none.
+                stamped.drop(LOAD_ID).limit(0).write.mode("overwrite").parquet(attempt)
         self._register(dataset, table, partitioned)
         self.record_schema(dataset, table, self._written_schema(batch, disposition, key, strategy), load_id)
         if not observe:
@@ -407,7 +422,9 @@ class Destination:
 
     def record_schema(self, dataset: str, table: str, df: DataFrame, load_id: str) -> bool:
         """Add a ``_meta_schemas`` row when a table's column set or types change."""
-        cols = json.dumps([[f.name, f.dataType.simpleString()] for f in df.schema.fields])
+        own = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+        # Stored columns that this batch lacks are still part of the table.
+        cols = json.dumps([[n, t] for n, t in (self.recorded_types(dataset, table) | own).items()])
         if self._schemas.get((dataset, table)) == cols:
             return False
         if self.exists(dataset, SCHEMAS_TABLE):
