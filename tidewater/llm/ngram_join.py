@@ -39,7 +39,7 @@ SPARE = 2
 #: Sets are indexed by size; each class of sizes is this much wider than the one before.
 CLASS_WIDTH = 1.5
 FILTER_BITS = 1 << 26
-COUNT_SLOTS = 1 << 21
+COUNT_SLOTS = 1 << 18
 
 
 def shingles(run: Run, words: int) -> tuple[np.ndarray, np.ndarray]:
