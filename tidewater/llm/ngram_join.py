@@ -194,7 +194,7 @@ def _links(family: DataFrame, similarity: int) -> DataFrame:
     """Links within families, enough of them to connect all linked sets: pairs (``a``, ``b``).
 
     ``family`` holds for each set its ``leader``, both sizes and ``difference``,
-    the n-grams that only one of set and leader has.  Two sets
+    the n-grams that only one of set and leader has, rare ones first.  Two sets
     are linked when their difference is at most ``(size + size) * share``.  If x
     is not linked with the leader and is linked with y, their differences from
     the leader have n-grams in common, and more than about half of y's.
@@ -206,8 +206,6 @@ def _links(family: DataFrame, similarity: int) -> DataFrame:
     others = family.filter(~linked)
     if others.isEmpty():
         return direct
-    family = stage(_rare_first(family), "ordered-differences")
-    linked = F.col("far") * whole <= (F.col("size") + F.col("leader_size")) * apart
     within = F.floor((F.col("size") + F.floor(F.col("size") * 100 / similarity)) * apart / whole)
     probe = F.least(F.col("far"), within + 1)
     larger = F.greatest(F.col("size") - F.col("leader_size"), F.lit(0))
@@ -274,6 +272,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 F.array_except("grams", "leader_grams"), F.array_except("leader_grams", "grams")).alias("difference")),
         "family-differences")
     release(grams)
+    unsorted, family = family, stage(_rare_first(family), "ordered-differences")
+    release(unsorted)
     groups = smallest_reachable(_links(family, similarity))
     placed = stage(sets.join(groups, sets["set"] == groups["node"], "left").select(
         "s1", "s2", "least", F.coalesce("root", "set").alias("group")), "groups")
