@@ -3,10 +3,11 @@
 The join is exact and uses how sets relate to each other.
 
 1. Equal sets are handled once.
-2. An index finds families of similar sets.  The space of n-grams is cut into
-   blocks, more of them than two linked sets can differ in n-grams, so linked
-   sets agree on a whole block.  An index list holds the sets that agree on
-   one block; everything that shares no block is skipped.
+2. An index finds families of similar sets.  All sets are put in the same order,
+   and only n-grams at their first positions are indexed; the rest is skipped.
+   Two linked sets have several of these in common.  So each set can leave out
+   those that most other sets have too, such as passages that many documents
+   quote, and linked sets still meet at one of the others.
 3. Within a family each set is kept as its difference from one leading set.
    Whether a set is linked with the leader follows from the size of its
    difference, and so does the answer for most others.  Only sets that are not
@@ -34,10 +35,6 @@ from tidewater.llm.text_arrays import Run, mixed, runs, windows
 
 WORDS = 3
 SIMILARITY = 90
-#: Blocks beyond those that two linked sets can differ in, so that agreeing on a few empty blocks is not enough.
-SPARE = 2
-#: Sets are indexed by size; each class of sizes is this much wider than the one before.
-CLASS_WIDTH = 1.5
 FILTER_BITS = 1 << 26
 COUNT_SLOTS = 1 << 18
 
@@ -60,42 +57,15 @@ def shingles(run: Run, words: int) -> tuple[np.ndarray, np.ndarray]:
     return gram[first], text[first]
 
 
-def size_classes(largest: int) -> np.ndarray:
-    """First sizes of all classes up to the one of ``largest``."""
-    bounds = [1]
-    while bounds[-1] <= largest:
-        bounds.append(int(bounds[-1] * CLASS_WIDTH) + 1)
-    return np.array(bounds, np.int64)
-
-
-def block_keys(gram: np.ndarray, text: np.ndarray, sizes: np.ndarray, similarity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Index keys of each text's set: one for each block and size class it can be found under, and their texts."""
-    bounds = size_classes(int(sizes.max(initial=1)))
-    own = np.searchsorted(bounds, sizes, "right") - 1
-    keys, texts = [], []
-    for down in (0, 1):
-        level = own - down
-        inside = (sizes > 0) & (level >= 0)
-        if down:  # a smaller partner can lie in the class below
-            inside &= sizes * similarity <= 100 * (bounds[own] - 1)
-        top = bounds[np.clip(level + 1, 0, len(bounds) - 1)] - 1
-        differ = (top + top * 100 // similarity) * (100 - similarity) // (100 + similarity)
-        blocks = np.where(inside & (differ > 0), differ + 1 + SPARE, 0)
-        first = np.concatenate([[0], np.cumsum(blocks)])
-        kept = blocks[text] > 0
-        g, t = gram[kept], text[kept]
-        block = (mixed(g + np.uint64(1)) % blocks[t].astype(np.uint64)).astype(np.int64)
-        sums = np.zeros(first[-1], np.uint64)
-        np.add.at(sums, first[t] + block, mixed(g + np.uint64(2)))
-        of = np.repeat(np.arange(len(sizes)), blocks)
-        number = np.arange(first[-1]) - first[of]
-        empty = np.bincount(first[t] + block, minlength=first[-1]) == 0
-        many_empty = np.bincount(of[empty], minlength=len(sizes)) > SPARE
-        used = ~empty | many_empty[of]
-        place = mixed((number * 1000 + level[of] + 1).astype(np.uint64))
-        keys.append(mixed(sums + place)[used])
-        texts.append(of[used])
-    return np.concatenate(keys), np.concatenate(texts)
+def openings(gram: np.ndarray, text: np.ndarray, sizes: np.ndarray, similarity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lowest n-grams of each text's set, twice as many as two linked sets need to meet at one, and their texts."""
+    order = np.lexsort((gram, text))
+    gram, text = gram[order], text[order]
+    position = np.arange(len(text)) - (np.cumsum(sizes) - sizes)[text]
+    apart = 100 - similarity
+    length = sizes * apart // 100 + 1 - sizes * apart // -100
+    kept = position < length[text]
+    return gram[kept], text[kept]
 
 
 def _lists(values: np.ndarray, texts: np.ndarray, n: int) -> pa.ListArray:
@@ -121,10 +91,28 @@ def _indexed(docs: DataFrame, words: int, similarity: int, kind: str) -> DataFra
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(run.first, n), pa.array(sizes, pa.int64()),
                      *map(pa.array, _signatures(gram, text, n)),
-                     _lists(*block_keys(gram, text, sizes, similarity), n)],
-                    ["id", "size", "s1", "s2", "blocks"])
+                     _lists(*openings(gram, text, sizes, similarity), n)],
+                    ["id", "size", "s1", "s2", "opening"])
 
-    return docs.select("id", "text").mapInArrow(index, f"id {kind}, size long, s1 long, s2 long, blocks array<long>")
+    return docs.select("id", "text").mapInArrow(index, f"id {kind}, size long, s1 long, s2 long, opening array<long>")
+
+
+def _meeting(indexed: DataFrame, similarity: int) -> DataFrame:
+    """Where each ``set`` meets others: the ``first`` set of an index list, and in how many lists (``n``).
+
+    The opening of a set with s n-grams is longer than needed by (1 - similarity) * s.
+    Two linked sets therefore share more n-grams there than either leaves out
+    here, similarity * (1 - similarity) * s of the most frequent ones, and the
+    rarest of those they share stays in both.
+    """
+    lists = indexed.select(F.col("row").alias("set"), "size", F.explode("opening").alias("gram"))
+    shared = lists.groupBy("gram").agg(F.min("set").alias("first"), F.count("*").alias("n")).filter("n > 1")
+    left_out = F.floor(F.max("size") * similarity * (100 - similarity) / 10000)
+    met = lists.join(shared, "gram").groupBy("set").agg(
+        F.array_sort(F.collect_list(F.struct("n", "gram", "first"))).alias("met"), left_out.cast("int").alias("left_out"))
+    rare = met.filter(F.size("met") > F.col("left_out")).select(
+        "set", F.explode(F.slice("met", F.lit(1), F.size("met") - F.col("left_out"))["first"]).alias("first"))
+    return rare.groupBy("set", "first").agg(F.count("*").alias("n"))
 
 
 def _grams_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -245,20 +233,17 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     indexed = stage(_indexed(texts, words, similarity, kind).withColumn("row", F.monotonically_increasing_id()), "index")
-    rows = stage(indexed.withColumn("blocks", F.size("blocks")), "sets")
+    rows = stage(indexed.drop("opening"), "sets")
     sets = stage(
-        rows.filter("size > 0").groupBy("s1", "s2", "size").agg(F.min("id").alias("least"), F.min("row").alias("set"), F.max("blocks").alias("blocks")),
+        rows.filter("size > 0").groupBy("s1", "s2", "size").agg(F.min("id").alias("least"), F.min("row").alias("set")),
         "distinct-sets")
-    lists = indexed.join(sets.select(F.col("set").alias("row")), "row", "left_semi").select(
-        F.col("row").alias("set"), F.explode("blocks").alias("block"))
-    first = lists.groupBy("block").agg(F.min("set").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    agreeing = stage(lists.join(first, "block").groupBy("set", "first").agg(F.count("*").alias("n")), "agreeing-sets")
+    meeting = stage(_meeting(indexed.join(sets.select(F.col("set").alias("row")), "row", "left_semi"), similarity), "meeting-sets")
     release(indexed)
-    families = smallest_reachable(agreeing.select(F.col("set").alias("a"), F.col("first").alias("b")))
-    # The set that agrees with others on most of its blocks leads: it has the fewest n-grams of its own.
+    families = smallest_reachable(meeting.select(F.col("set").alias("a"), F.col("first").alias("b")))
+    # The set that meets others at most of its n-grams leads: it has the fewest of its own.
     members = families.join(sets, families["node"] == sets["set"]).join(
-        agreeing.groupBy("set").agg(F.sum("n").alias("n")), "set").drop("node", "least")
-    leaders = members.groupBy("root").agg(F.max(F.struct(F.col("n") / F.col("blocks"), -F.col("set"))).alias("best"))
+        meeting.groupBy("set").agg(F.sum("n").alias("n")), "set").drop("node", "least")
+    leaders = members.groupBy("root").agg(F.max(F.struct(F.col("n") / F.col("size"), -F.col("set"))).alias("best"))
     members = stage(members.join(leaders, "root").select(
         "set", (-F.col("best.col2")).alias("leader"), "size", "s1", "s2"), "families")
 
@@ -279,6 +264,6 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "s1", "s2", "least", F.coalesce("root", "set").alias("group")), "groups")
     smallest = placed.groupBy("group").agg(F.min("least").alias("component_id"))
     answers = placed.join(smallest, "group").select("s1", "s2", "component_id")
-    return rows.drop("blocks").join(answers, ["s1", "s2"], "left").select(
+    return rows.join(answers, ["s1", "s2"], "left").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
         F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
