@@ -15,18 +15,19 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     have become loops, so stars vanish at once and long chains shrink quickly.
     """
     edges = stage(edges.select("a", "b").filter("a <> b").distinct(), "edges")
-    roots = None
+    steps = []
     while not edges.isEmpty():
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         step = stage(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("next"))
                      .withColumn("next", F.least("node", "next")), "smallest-neighbours")
-        if roots is None:
-            roots = step.withColumnRenamed("next", "root")
-        else:
-            moved = step.select(F.col("node").alias("root"), "next")
-            roots = stage(roots.join(moved, "root", "left").select("node", F.coalesce("next", "root").alias("root")), "roots")
+        steps.append(step)
         left, right = step.toDF("a", "new_a"), step.toDF("b", "new_b")
         done, edges = edges, stage(edges.join(left, "a").join(right, "b").filter("new_a <> new_b").select(
             F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct(), "edges")
         release(done)
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")) if roots is None else roots
+    if not steps:
+        return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    roots = steps[0].toDF("node", "root")
+    for step in steps[1:]:
+        roots = roots.join(step.toDF("root", "next"), "root", "left").select("node", F.coalesce("next", "root").alias("root"))
+    return roots
