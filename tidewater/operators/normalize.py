@@ -148,9 +148,13 @@ def schema_drift(leaves: DataFrame, day: Column, by: Sequence[str] = ("resource"
 
 @dataclass
 class ShapeColumn:
+    """A typed column: ``sibling`` holds values of a second kind, ``element`` the array elements themselves."""
+
     name: str
     kind: str
     sources: list[list[str]] = field(default_factory=list)
+    sibling: bool = False
+    element: bool = False
 
 
 @dataclass
@@ -233,25 +237,25 @@ def shape_of(leaves: DataFrame, sep: str = "__", stored: dict[str, str] | None =
         if leaf == "":
             node.element_kind = chosen
             node.element_siblings = [k for k in sorted(kinds, key=KIND_ORDER.index) if k != chosen]
-            node.columns.append(ShapeColumn("value", chosen, segs_list))
+            node.columns.append(ShapeColumn("value", chosen, segs_list, element=True))
             for k in node.element_siblings:
-                node.columns.append(ShapeColumn(f"value__v_{k}", k, segs_list))
+                node.columns.append(ShapeColumn(f"value__v_{k}", k, segs_list, sibling=True, element=True))
             continue
         col = leaf.replace(".", sep)
         node.columns.append(ShapeColumn(col, chosen, segs_list))
         for k in sorted(kinds, key=KIND_ORDER.index):
             if k != chosen:
-                node.columns.append(ShapeColumn(f"{col}__v_{k}", k, segs_list))
+                node.columns.append(ShapeColumn(f"{col}__v_{k}", k, segs_list, sibling=True))
     return root
 
 
-def _value_for(v: Column, segs: Sequence[str], kind: str, sibling_of: str | None) -> Column:
+def _value_for(v: Column, segs: Sequence[str], kind: str, sibling: bool) -> Column:
     node = F.try_variant_get(v, _json_path(segs), "variant")
     k = value_kind(node)
-    if sibling_of is None:
-        ok = (k == kind) | ((k == "bigint") & F.lit(kind == "double"))
-    else:
+    if sibling:
         ok = k == kind
+    else:
+        ok = (k == kind) | ((k == "bigint") & F.lit(kind == "double"))
     return F.when(ok, typed_value(node, kind))
 
 
@@ -267,10 +271,8 @@ def project(df: DataFrame, v: str, shape: TableShape, keep: Sequence[str]) -> Da
     """The typed flat columns of ``shape`` read from variant column ``v``."""
     cols = []
     for c in shape.columns:
-        base = c.name.split("__v_")[0] if "__v_" in c.name else None
-        parts = [_value_for(F.col(v), _relative(s), c.kind, base) for s in c.sources]
-        if c.name == "value" or (base == "value"):
-            parts = [_value_for(F.col(v), [], c.kind, base)]
+        places = [[]] if c.element else [_relative(s) for s in c.sources]
+        parts = [_value_for(F.col(v), segs, c.kind, c.sibling) for segs in places]
         expr = parts[0] if len(parts) == 1 else F.coalesce(*parts)
         cols.append(expr.alias(c.name))
     return df.select(*keep, *cols)
@@ -285,8 +287,8 @@ def unnest(df: DataFrame, v: str, shape: TableShape, table: str, row_id: str, ro
     """
     out: dict[str, DataFrame] = {}
     for name, child in shape.children.items():
-        segs = _field_segs(shape, name, depth)
-        arr = F.try_variant_get(F.col(v), _json_path(segs), "array<variant>")
+        spelled = [F.try_variant_get(F.col(v), _json_path(segs), "array<variant>") for segs in _field_segs(child, depth)]
+        arr = spelled[0] if len(spelled) == 1 else F.flatten(F.array_compact(F.array(*spelled)))
         child_table = f"{table}{sep}{name}"
         exploded = df.select(
             *keep, F.col(row_id).alias("_parent_id"), F.col(root_id).alias("_root_id"),
@@ -301,16 +303,14 @@ def unnest(df: DataFrame, v: str, shape: TableShape, table: str, row_id: str, ro
     return out
 
 
-def _field_segs(shape: TableShape, name: str, depth: int) -> list[str]:
-    """Keys from the current element (``depth`` arrays down) to the child array ``name``."""
-    pending = [shape.children[name]]
+def _field_segs(child: TableShape, depth: int) -> list[list[str]]:
+    """Keys from the current element (``depth`` arrays down) to the array of ``child``, in each spelling found."""
+    found, pending = [], [child]
     while pending:
         node = pending.pop()
-        for c in node.columns:
-            for segs in c.sources:
-                return _array_prefix(segs, depth)
+        found += [_array_prefix(segs, depth) for c in node.columns for segs in c.sources]
         pending.extend(node.children.values())
-    return [name]
+    return [list(segs) for segs in sorted(set(map(tuple, found)))]
 
 
 def _array_prefix(segs: list[str], depth: int) -> list[str]:
