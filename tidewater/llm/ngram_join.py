@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import smallest_reachable
@@ -178,6 +178,25 @@ def _rare_first(family: DataFrame) -> DataFrame:
     return family.mapInArrow(sort, family.schema)
 
 
+def _first_tries(probes: DataFrame, index: DataFrame, similarity: int) -> DataFrame:
+    """For each set ``a`` at most two others (``b``) to try first.
+
+    Two sets stand for an index list: the one that has the n-gram nearest its
+    start, and the one with the smallest number.  N-grams of a set's own come
+    first, so the former has the fewest of them and is close to the text that its
+    near copies derive from.  A set tries those that it meets in most lists, so
+    members of a large group find the same few, and their pairs need not be listed.
+    """
+    ends = index.groupBy("leader", "gram").agg(
+        F.min(F.struct("at_b", "b", "size_b")).alias("central"), F.min(F.struct("b", "size_b")).alias("first"))
+    met = probes.join(ends, ["leader", "gram"]).select(
+        "a", "size_a", F.posexplode(F.array(F.struct("central.b", "central.size_b"), "first")).alias("end", "other")).select(
+        "a", "size_a", "end", "other.b", "other.size_b")
+    near = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * similarity
+    met = met.filter(near & (F.col("a") != F.col("b"))).groupBy("a", "end", "b").agg(F.count("*").alias("n"))
+    return met.groupBy("a", "end").agg(F.max(F.struct("n", "b")).alias("best")).select("a", "best.b").distinct()
+
+
 def _links(family: DataFrame, similarity: int) -> DataFrame:
     """Links within families, enough of them to connect all linked sets: pairs (``a``, ``b``).
 
@@ -200,24 +219,41 @@ def _links(family: DataFrame, similarity: int) -> DataFrame:
     shared = F.greatest(F.floor((F.col("far") * whole - larger * apart) / (2 * whole)), F.lit(0))
     indexed = F.when(linked, F.col("far") - shared).otherwise(F.least(F.col("far") - shared, probe))
 
-    def postings(rows: DataFrame, name: str, prefix) -> DataFrame:
+    def postings(rows: DataFrame, name: str, prefix: Column, *more: str) -> DataFrame:
         return rows.select(
-            "leader", F.col("set").alias(name), F.col("size").alias(f"size_{name}"), F.col("far").alias(f"far_{name}"),
+            "leader", F.col("set").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("size", "far", *more)),
             F.posexplode(F.slice("difference", 1, prefix.cast("int"))).alias(f"at_{name}", "gram"))
 
-    met = postings(family.filter(~linked), "a", probe).join(postings(family, "b", indexed), ["leader", "gram"])
+    sides = [family.select(F.col("set").alias(s), F.col("size").alias(f"size_{s}"), F.col("difference").alias(f"d_{s}"))
+             for s in "ab"]
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(sides[0], "a").join(sides[1], "b")
+        differ = F.size("d_a") + F.size("d_b") - 2 * F.size(F.array_intersect("d_a", "d_b"))
+        return both.filter(differ * whole <= (F.col("size_a") + F.col("size_b")) * apart).select("a", "b")
+
+    probes, index = postings(family.filter(~linked), "a", probe), postings(family, "b", indexed)
+    stars = direct.unionByName(verified(_first_tries(probes, index, similarity)))
+    groups = stage(smallest_reachable(stars), "first-groups")
+    grouped = stage(family.join(groups, family["set"] == groups["node"], "left").select(
+        *family.columns, linked.alias("linked"), F.coalesce("root", "set").alias("group")), "grouped-differences")
     needed = (F.col("far_a") + F.col("far_b") - (F.col("size_a") + F.col("size_b")) * apart / whole) / 2
+    # From their first common n-gram on, both differences must be long enough for all that the two sets need.
+    reachable = F.least(F.col("far_a") - F.col("at_a"), F.col("far_b") - F.col("at_b")) >= needed - 1e-6
+    reachable &= F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * similarity
+    once = (F.col("a") < F.col("b")) | F.col("linked_b")
+    # Sets that are connected already need no further links, so lists within one group are skipped.
+    probes = postings(grouped.filter(~linked), "a", probe, "group")
+    index = postings(grouped, "b", indexed, "group", "linked")
+    several = index.groupBy("leader", "gram").agg(F.min("group_b").alias("low"), F.max("group_b").alias("high"))
+    met = probes.join(several, ["leader", "gram"]).filter("low <> group_a or high <> group_a").drop("low", "high").join(
+        index, ["leader", "gram"]).filter("group_a <> group_b").filter(reachable & once)
     # What lies behind the last common n-gram of a pair is all that it can still have in common.
-    pairs = met.filter("a <> b").groupBy("a", "b", needed.alias("needed"), "far_a", "far_b").agg(
+    pairs = met.groupBy("a", "b", needed.alias("needed"), "far_a", "far_b").agg(
         F.count("*").alias("n"), F.max("at_a").alias("at_a"), F.max("at_b").alias("at_b")).filter(
         F.col("n") + F.least(F.col("far_a") - F.col("at_a"), F.col("far_b") - F.col("at_b")) - 1 >= F.col("needed") - 1e-6
     ).select("a", "b")
-    sides = [family.select(F.col("set").alias(s), F.col("size").alias(f"size_{s}"), F.col("difference").alias(f"d_{s}"))
-             for s in "ab"]
-    both = pairs.join(sides[0], "a").join(sides[1], "b")
-    differ = F.size("d_a") + F.size("d_b") - 2 * F.size(F.array_intersect("d_a", "d_b"))
-    return direct.unionByName(
-        both.filter(differ * whole <= (F.col("size_a") + F.col("size_b")) * apart).select("a", "b"))
+    return groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(verified(pairs))
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS,
