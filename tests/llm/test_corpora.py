@@ -185,6 +185,25 @@ def test_licenses_and_phrases(docs, rows):
     assert {(r["base_labels"], r["labels"], r["n_base"], r["first_word"]) for r in found} == {("mit", "cc-by-nc,mit", 1, 3)}
 
 
+def test_changed_notices_keep_their_label(spark):
+    # Made-up notices for this test.
+    cases = {
+        "text Licensed under CC BY-SA 3.0 text": "cc-by-sa",
+        "Licensed under CC BY 2.5": "cc-by",
+        "licensed under a Creative Commons Attribution-NonCommercial 3.0 Unported Licence": "cc-by-nc",
+        "This code is licensed under the new BSD license": "bsd",
+        "Distributed under the MIT licence": "mit",
+        "Licensed under the Acme License": "",
+        "Permission is hereby given, free of any charge, to each person obtaining a copy of this software": "mit",
+        "Redistribution and use in source or binary form, with or without modification, is permitted provided "
+        "that the following conditions are met": "bsd",
+        "Licensed under the ISC License. Licensed under CC BY 4.0": "cc-by,isc",
+    }
+    found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")).collect()
+    assert {list(cases)[r["doc_id"]]: r["labels"] for r in found} == cases
+    assert [tuple(s) for s in found[0]["spans"]] == [("cc-by-sa", 1, 7)]
+
+
 def test_accepted_cutoffs_respect_the_bound():
     assert quality_rules.accepted_cutoff([500, 0, 0, 0], 0.02, 0.01) == 1
     assert quality_rules.accepted_cutoff([50, 0, 0, 0], 0.02, 0.01) == 4
