@@ -152,6 +152,20 @@ def test_contexts_lead_to_identifiers_without_a_fixed_form(spark):
     assert found.filter("doc_id = 12").first()["spans"] == "card:25:41"
 
 
+def test_contexts_lead_to_identifiers_of_several_groups(spark):
+    # Made-up phone and card numbers: the last of each is too short or has a wrong check digit.
+    phones = [f"call Ann 24 at +1 (555) 010-{k}, thanks" for k in range(1000, 1008)] + ["call Ann 24 at +1 (55) 01-99, thanks"]
+    cards = [f"4111 1111 {k} {n}" for k in range(1000, 1010) for n in range(1000, 1010)]
+    good = [c for c in cards if sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10))
+                                    for i, d in enumerate(c.replace(" ", "")[::-1])) % 10 == 0]
+    texts = [*phones, *[f"charged to card:{c}." for c in good], "10.0.0.1 was charged to card:4111 1111 1111 1112."]
+    found = personal_data.find_personal_data(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert found[8]["spans"] == "phone:15:28"
+    assert found[-1]["spans"] == "ip:0:8,card:29:48"
+    assert [r["n_phone"] + r["n_card"] for r in found] == [1] * 8 + [0] + [1] * len(good) + [0]
+
+
 def test_languages_are_told_apart(spark, tables_dir):
     docs = spark.read.parquet(os.path.join(tables_dir, "documents.parquet"))
     found = jobs.languages(spark, tables_dir).filter("held_out").join(docs.select("doc_id", "lang"), "doc_id")

@@ -27,8 +27,11 @@ FORMS = {
 #: A cheap test that any text with the kind passes.
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 _BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})"
-#: A white-space separated word that holds a digit or an at sign.
-MENTION = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+_NAME = r"[^\s@<>()\[\]\"',;:]"
+#: What may be an identifier: an IP address, a name with an at sign, or neighbouring groups of digits up to the next IP address.
+MENTION = (
+    rf"{FORMS['ip']}|(?:\G|(?<!{_NAME})){_NAME}++@{_NAME}*+"
+    r"|(?<![\p{L}0-9])(?:\+\x20?)?+\(?+[0-9]++(?:[\x20()./-]{1,3}+(?![0-9]++\.[0-9]++\.[0-9]++\.[0-9])[0-9]++)*+(?!\p{L})")
 
 TURNS = 4
 #: A pattern counts with this many different seeds and this score.
@@ -38,18 +41,19 @@ CONTEXT_CHARS = 60
 
 
 def _located(text: Column, form: str) -> Column:
-    """All matches with their place: ``start``, ``end`` (exclusive, in characters), ``value`` and ``left``."""
+    """All matches with their place: ``start``, ``end`` (exclusive, in characters), ``value`` and ``left``, the text in front."""
     parts = F.zip_with(F.split(text, form, -1), F.regexp_extract_all(text, F.lit(form), F.lit(0)),
                        lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
     span = "struct<start:bigint,end:bigint,value:string,left:string>"
-    first = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
+    first = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("before"), F.array().cast(f"array<{span}>").alias("spans"))
 
     def add(done: Column, part: Column) -> Column:
         start = done["at"] + F.length(part["gap"])
         end = start + F.length(part["value"])
-        found = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"),
-                         F.right(part["gap"], F.lit(CONTEXT_CHARS)).alias("left"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(found)).alias("spans"))
+        left = F.right(F.concat(done["before"], part["gap"]), F.lit(CONTEXT_CHARS))
+        found = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"), left.alias("left"))
+        before = F.right(F.concat(left, part["value"]), F.lit(CONTEXT_CHARS))
+        return F.struct(end.alias("at"), before.alias("before"), F.concat(done["spans"], F.array(found)).alias("spans"))
 
     return F.aggregate(F.filter(parts, lambda p: p["value"].isNotNull()), first, add, lambda done: done["spans"])
 
@@ -94,7 +98,8 @@ def _listed(spans: Column) -> Column:
 
 def _learned(mentions: DataFrame) -> DataFrame:
     """Mentions without a seed that credible patterns mark: ``row``, ``kind``, ``start``, ``end``."""
-    words = F.regexp_extract(F.lower("left"), r"(\S+\s+\S+)\s*$", 1)
+    plain = F.regexp_replace(F.regexp_replace(F.lower("left"), r"(?<!\S)[^\s@]*+@\S*+", "@"), "[0-9]+", "9")
+    words = F.regexp_replace(F.regexp_extract(plain, r"(\S+\s+\S+)\s*$", 1), r"\s+", " ")
     shape = F.regexp_replace(F.regexp_replace(F.regexp_replace("value", "[0-9]+", "9"), r"\p{L}+", "a"), r"[,;.!?]+$", "")
     mentions = stage(mentions.withColumn("pattern", F.struct(words.alias("words"), shape.alias("shape"))).filter(
         F.length("pattern.words") > 0), "mentions")
@@ -139,10 +144,15 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         "personal-data")
     named = [_named(F.coalesce(k, F.array().cast(found.schema[k].dataType)), k) for k in kinds]
     based = found.withColumn("base", F.concat(*named))
-    mention = F.explode("mentions").alias("mention")
-    mentions = based.select("row", "base", mention).select(
-        "row", F.get(F.filter("base", lambda s: (s["start"] < F.col("mention.end")) & (
-            s["end"] > F.col("mention.start"))), F.lit(0))["kind"].alias("kind"), "mention.*")
+
+    def mentioned(spans: Column, kind: str | None) -> Column:
+        return F.transform(F.coalesce(spans, F.array().cast(found.schema["mentions"].dataType)), lambda s: F.struct(
+            F.lit(kind).cast("string").alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
+            s["value"].alias("value"), s["left"].alias("left")))
+
+    unknown = F.filter("mentions", lambda m: ~F.exists("base", lambda s: (s["start"] < m["end"]) & (s["end"] > m["start"])))
+    mentions = based.select("row", F.explode(F.concat(
+        *[mentioned(F.col(k), k) for k in kinds], mentioned(unknown, None))).alias("mention")).select("row", "mention.*")
     more = _learned(mentions).groupBy("row").agg(F.collect_set(F.struct("kind", "start", "end")).alias("more"))
     order = F.create_map(*[x for n, k in enumerate(kinds) for x in (F.lit(k), F.lit(n))])
     every = F.array_sort(F.transform(
