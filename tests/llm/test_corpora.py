@@ -194,6 +194,18 @@ def test_base_counts_of_language_model_scores(docs, rows):
         assert all(r["score"] < 0 for r in found)
 
 
+def test_language_model_scores_follow_word_order(spark):
+    # Made-up texts; the last three are held out.
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices(VOCABULARY, k=20)) for _ in range(300)] + ["bala rimo toke nevi"] * 100
+    texts += ["bala rimo toke nevi", "toke bala nevi rimo", "bala rimo toke nevi"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for frequent in (0, 10_000):
+        found = {r["doc_id"]: r["score"] for r in lm_scoring.score_texts(docs, F.col("doc_id") >= 400, frequent_words=frequent).collect()}
+        assert found[400] > found[401] + 0.1
+        assert found[400] == pytest.approx(found[402]) == pytest.approx(found[300])
+
+
 def test_licenses_and_phrases(docs, rows):
     found = license_scan.scan_licenses(docs).filter(F.col("labels") != "").collect()
     assert {(r["base_labels"], r["labels"], r["n_base"], r["first_word"]) for r in found} == {("mit", "cc-by-nc,mit", 1, 3)}
