@@ -64,3 +64,10 @@ def test_previous_values_in_key_equal_a_bounded_window(spark, skewed, parts):
     w = Window.partitionBy("k").orderBy("t").rowsBetween(-4, -1)
     want = skewed.where(F.col("v").isNotNull()).withColumn("prev", F.collect_list("v").over(w))
     assert {(r["t"], tuple(r["prev"])) for r in got.collect()} == {(r["t"], tuple(r["prev"])) for r in want.collect()}
+
+
+def test_previous_values_in_key_carry_rows_of_few_partitions(spark, skewed):
+    got = inc.previous_values_in_key(skewed.where(F.col("v").isNotNull()), ["k"], ["t"], "v", 4, "prev", partitions=6)
+    plan = got._jdf.queryExecution().analyzed().toString()
+    carried = [line for line in plan.splitlines() if "collect_list(_pv_tail" in line and "windowframe" in line]
+    assert carried and all("RowFrame, -4, -1" in line for line in carried)

@@ -219,7 +219,8 @@ def previous_values_in_key(
         .groupBy(pid).agg(F.sort_array(F.collect_list(F.struct(
             F.struct(*[F.col(c) for c in key + order]).alias("o"), k.alias("k"), F.col(value).alias("v")))).alias("_pv_tail"))
     )
-    before_w = Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
+    # Each listed partition holds a row at least, so n of them are enough.
+    before_w = Window.orderBy(pid).rowsBetween(-n, -1)
     carried = tails.select(pid, F.flatten(F.collect_list("_pv_tail").over(before_w)).alias("_pv_before"))
     carried = carried.select(pid, F.slice("_pv_before", F.greatest(F.size("_pv_before") - n + 1, F.lit(1)), n)
                              .alias("_pv_before"))
