@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import (
+    embedding_neighbours,
     exact_dedup,
     language_id,
+    lexical_search,
     license_scan,
     lm_scoring,
     ngram_join,
@@ -18,12 +20,17 @@ from tidewater.llm import (
     quality_classifier,
     quality_rules,
     source_mixing,
+    token_alignment,
 )
 from tidewater.session import read_table
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def default_tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return _tokenizer("word_bpe_49k.json")
 
 
 def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,3 +91,20 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's probability of being labelled good."""
     return quality_classifier.score_quality(
         read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), _remainder(5) == 0)
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer divide each document, and how common their links are."""
+    return token_alignment.align_tokens(
+        read_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings that point almost the same way."""
+    return embedding_neighbours.near_duplicates(read_table(spark, tables_dir, "embeddings"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents most like each benchmark item, to find leaked test texts."""
+    return lexical_search.search_documents(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
