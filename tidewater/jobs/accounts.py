@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import merge as merges
 from tidewater.plans.destination import LOAD_ID, ROW_ID, Destination, add_lineage as stamp
+from tidewater.plans.load import TableLoad, load_tables
 from tidewater.session import new_run_dir, read_table, use_utc
 
 KEY = ["account_id"]
@@ -37,6 +38,38 @@ def merge_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merges.scd2_from_snapshots(_snapshots(spark, tables_dir), KEY, AT)
 
 
+def merge_upsert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type 2 history built by one load per snapshot, beside the history made in one pass.
+
+    A version that only one of them has, or that differs, shows that loads lose
+    or invent history.
+    """
+    snapshots = _snapshots(spark, tables_dir)
+    dest = Destination(spark, new_run_dir(spark, "history"))
+    for n, row in enumerate(snapshots.select(AT).distinct().orderBy(AT).select(F.col(AT).cast("string")).collect(), 1):
+        rows = snapshots.filter(F.col(AT) == F.lit(row[0]).cast("timestamp")).drop(AT)
+        report = load_tables(dest, "raw_crm", f"L{n}", [TableLoad(
+            "accounts", lambda rows=rows: rows, "merge", KEY, "scd2", as_of=row[0], full_snapshot=True)])
+        if report.status != "success":
+            raise RuntimeError(report.error_message)
+    data = [c for c in snapshots.columns if c != AT]
+
+    def versions(history: DataFrame, name: str) -> DataFrame:
+        return history.select(*KEY, merges.VALID_FROM, F.struct(*data).alias(f"{name}_data"),
+                              F.col(merges.VALID_TO).alias(f"{name}_valid_to"), F.lit(True).alias(f"in_{name}"))
+
+    one_pass = versions(merge_scd2(spark, tables_dir), "one_pass")
+    if not dest.exists("raw_crm", "accounts"):
+        loads = versions(merge_scd2(spark, tables_dir).limit(0), "loads")
+    else:
+        loads = versions(dest.read("raw_crm", "accounts"), "loads")
+    both = loads.join(one_pass, [*KEY, merges.VALID_FROM], "full_outer").na.fill(False, ["in_loads", "in_one_pass"])
+    same = (F.col("in_loads") & F.col("in_one_pass") & F.col("loads_data").eqNullSafe(F.col("one_pass_data"))
+            & F.col("loads_valid_to").eqNullSafe(F.col("one_pass_valid_to")))
+    return both.select(*KEY, merges.VALID_FROM, "in_loads", "in_one_pass", "loads_valid_to", "one_pass_valid_to",
+                       same.alias("same"))
+
+
 def scd2_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts as they stood at 2025-03-01T12:00:00Z, read from the history."""
     history = merge_scd2(spark, tables_dir)

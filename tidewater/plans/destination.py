@@ -4,43 +4,51 @@ A destination is a root folder; each dataset is a sub-folder (and, when asked,
 a catalog namespace) and each table a Parquet folder below it.  Writes by
 disposition:
 
-* ``append`` -- rows go to the table's ``_load_id=<id>`` partition with
-  dynamic partition overwrite, so repeating a load replaces its own rows and
-  never duplicates them;
+* ``append`` -- rows go to a folder of their load, so repeating a load replaces
+  its own rows and never duplicates them;
 * ``replace`` -- the batch becomes the whole table (its child tables are
-  cleared too);
+  emptied too);
 * ``skip`` -- nothing is read or written;
 * ``merge`` -- the batch is merged by key (delete-insert, upsert or type 2
-  history).  The merged plan reads the table it overwrites, so it is
-  checkpointed to the shared checkpoint folder first; that cuts the lineage
-  and the files can then be replaced.
-
-Row counts come from ``DataFrame.observe`` during the write, never from a
-second scan.  Bookkeeping tables (``_meta_loads``, ``_meta_cursors``,
-``_meta_schemas``) are small appends written after the data.  On plain
-Parquet a merge rewrites the table and is not atomic; with an Iceberg
-catalog configured, the same plans can be written with ``writeTo``.
+  history).
+
+Whatever rewrites a table writes its new state beside the old one and swaps
+them at the end (see :mod:`tidewater.plans.table_files`), so a failure at any point
+leaves the old table readable.  A load can hold back the swaps of all its
+tables until every one is written.
+
+A stored column keeps its type: values of another type go to a column of their
+own, named after both.  Row counts come from ``DataFrame.observe`` during the
+write.  Bookkeeping tables (``_meta_loads``, ``_meta_cursors``, ``_meta_schemas``) are
+small appends written after the data.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+import re
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
-from typing import Sequence
+from typing import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.functions.names import normalize_name
 from tidewater.operators import merge as merges
 from tidewater.operators.incremental import row_fingerprint
+from tidewater.plans.table_files import TableFiles
 
 LOAD_ID, ROW_ID = "_load_id", "_row_id"
 PARENT_ID, ROOT_ID, LIST_IDX = "_parent_id", "_root_id", "_list_idx"
 SYSTEM_COLUMNS = (LOAD_ID, ROW_ID, PARENT_ID, ROOT_ID, LIST_IDX, merges.VALID_FROM, merges.VALID_TO)
 LOADS_TABLE, CURSORS_TABLE, SCHEMAS_TABLE = "_meta_loads", "_meta_cursors", "_meta_schemas"
 SEEN_TABLE = "_meta_seen"
+#: Identical rows numbered by one task.
+COPIES_PER_TASK = 100_000
+#: Column types that hold every value of another type.
+WIDER = {"tinyint": ("smallint", "int", "bigint"), "smallint": ("int", "bigint"), "int": ("bigint",), "float": ("double",)}
 
 
 def add_lineage(df: DataFrame, load_id: str, key: Sequence[str] | None = None,
@@ -49,10 +57,9 @@ def add_lineage(df: DataFrame, load_id: str, key: Sequence[str] | None = None,
 
     Keyed (merged) rows hash their key (plus ``_valid_from`` for history
     tables), so a row keeps its id across loads.  Other rows hash the load id,
-    the whole row and an occurrence number, so identical rows get distinct
-    ids and a rerun of the same input gives the same ids.  Occurrences are
-    numbered within each input partition by an Arrow pass over the partition:
-    no shuffle, and a large group of identical rows stays split across tasks.
+    the whole row and its number among identical rows, so identical rows get
+    distinct ids, and a rerun gives the same ids however the rows are
+    partitioned.  ``df`` is read more than once then, and must not change.
     """
     data_cols = [c for c in df.columns if c not in (LOAD_ID, ROW_ID)]
     if ROW_ID in df.columns and not key and not history:
@@ -64,37 +71,42 @@ def add_lineage(df: DataFrame, load_id: str, key: Sequence[str] | None = None,
             parts = [F.col(k).cast("string") for k in key] + [F.col(merges.VALID_FROM).cast("string")]
             return stamped.withColumn(ROW_ID, F.sha2(F.to_json(F.array(*parts)), 256))
         return stamped.withColumn(ROW_ID, keyed_row_id(stamped, key))
-    fp = row_fingerprint(df, data_cols)
-    stamped = (stamped.withColumn("_fp", fp).withColumn("_part", F.spark_partition_id())
-               .withColumn("_copy_key", F.xxhash64("_fp")))
-    out_schema = T.StructType(list(stamped.schema.fields) + [T.StructField("_occ", T.LongType(), False)])
-    numbered = stamped.mapInArrow(_number_copies, out_schema)
-    rid = F.sha2(F.concat_ws("|", F.lit(load_id), F.col("_fp"), F.col("_part").cast("string"),
-                             F.col("_occ").cast("string")), 256)
-    return numbered.withColumn(ROW_ID, rid).drop("_fp", "_part", "_occ", "_copy_key")
-
-
-def _number_copies(batches):
-    """Occurrence number of each row among identical rows of its partition.
-
-    Runs per partition on Arrow batches, so the batch keeps its partitioning
-    and is never shuffled; counts carry over from one batch to the next.
-    Copies are counted by a 64-bit hash of the row fingerprint to keep the
-    per-task state small; the id itself hashes the full fingerprint, so a
-    rare collision only changes an occurrence number, never makes ids equal.
-    """
-    import pyarrow as pa
+    rows = df.select(*data_cols)
+    row_id = F.sha2(F.concat_ws("|", F.lit(load_id), "_print", F.col("_copy").cast("string")), 256)
+    return _numbered(rows, data_cols).select(*data_cols, F.lit(load_id).alias(LOAD_ID), row_id.alias(ROW_ID))
+
 
-    seen: dict[int, int] = {}
-    for batch in batches:
-        fp = batch.column(batch.schema.get_field_index("_copy_key")).to_pandas()
-        before = fp.map(seen).fillna(0).astype("int64")
-        occ = before + fp.groupby(fp, sort=False).cumcount() + 1
-        for key, n in fp.value_counts(sort=False).items():
-            seen[int(key)] = seen.get(int(key), 0) + int(n)
-        yield pa.RecordBatch.from_arrays(
-            batch.columns + [pa.array(occ.to_numpy(), type=pa.int64())],
-            schema=batch.schema.append(pa.field("_occ", pa.int64())))
+def _numbered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add each row's ``_print`` and its number ``_copy`` among identical rows.
+
+    Only short hashes of all rows are shuffled.  Rows whose hash occurs once are
+    number 1.  Of repeated rows one is kept with their count, and written out
+    again that many times by several tasks.
+    """
+    short = F.xxhash64(row_fingerprint(rows, columns))
+    repeated = rows.groupBy(short.alias("_short")).count().filter("count > 1").select("_short").checkpoint(eager=True)
+    printed = rows.withColumn("_print", row_fingerprint(rows, columns))
+    if repeated.isEmpty():
+        return printed.withColumn("_copy", F.lit(1).cast("long"))
+    marked = printed.withColumn("_short", F.xxhash64("_print"))
+    once = marked.join(repeated, "_short", "left_anti").withColumn("_copy", F.lit(1).cast("long"))
+    kept = marked.join(repeated, "_short", "left_semi").groupBy("_print").agg(
+        F.any_value(F.struct(*columns)).alias("_row"), F.count("*").alias("_copies"))
+    part = F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(_copies - 1) DIV {COPIES_PER_TASK}")))
+    parts = kept.withColumn("_part", part).repartition("_print", "_part")
+    first = F.col("_part") * COPIES_PER_TASK + 1
+    copies = parts.withColumn("_copy", F.explode(F.sequence(first, F.least("_copies", first + COPIES_PER_TASK - 1))))
+    names = [*columns, "_print", "_copy"]
+    return once.select(*names).unionByName(copies.select("_row.*", "_print", "_copy"))
+
+
+def _holds(kept: str, own: str) -> bool:
+    """Whether a column type can take every value of another without change."""
+    decimals = [re.fullmatch(r"decimal\((\d+),(\d+)\)", t) for t in (kept, own)]
+    if all(decimals):
+        (digits, scale), (own_digits, own_scale) = (map(int, d.groups()) for d in decimals)
+        return scale >= own_scale and digits - scale >= own_digits - own_scale
+    return own == "void" or kept in WIDER.get(own, ())
 
 
 @dataclass
@@ -103,6 +115,14 @@ class WriteResult:
     disposition: str
     rows: int
     max_value: object = None
+    #: Steps that make the written rows the table's, left to the caller if it asked for that.
+    publish: list[Callable[[], object]] = field(default_factory=list, repr=False)
+
+
+def run_steps(steps: Sequence[Callable[[], object]]) -> None:
+    """Publish written tables; a state written twice (emptied, then filled) takes over once."""
+    for step in dict.fromkeys(steps):
+        step()
 
 
 def keyed_row_id(df: DataFrame, key: Sequence[str]) -> Column:
@@ -117,52 +137,40 @@ class Destination:
         self.spark = spark
         self.root = root.rstrip("/")
         self.register = register
-        # Schemas this destination object recorded or read, so unchanged ones are not re-read.
-        self._schemas: dict[tuple[str, str], str] = {}
+        # Schema versions and columns that this object recorded or read, so they are not read again.
+        self._schemas: dict[tuple[str, str], tuple[int, dict[str, str]]] = {}
 
     # -- paths and reads -------------------------------------------------
-    def path(self, dataset: str, table: str) -> str:
-        return f"{self.root}/{dataset}/{table}"
+    def files(self, dataset: str, table: str) -> TableFiles:
+        return TableFiles(self.spark, f"{self.root}/{dataset}/{table}")
 
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+    def path(self, dataset: str, table: str) -> str:
+        """The folder that holds the table's rows now."""
+        return self.files(dataset, table).current()
 
     def exists(self, dataset: str, table: str) -> bool:
-        fs, p = self._fs(self.path(dataset, table))
-        return bool(fs.exists(p))
+        return self.files(dataset, table).exist()
 
     def tables(self, dataset: str) -> list[str]:
-        fs, p = self._fs(f"{self.root}/{dataset}")
-        if not fs.exists(p):
-            return []
-        return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{dataset}")
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()] if fs.exists(path) else []
+        return sorted(name for name in names if self.exists(dataset, name))
 
     def read(self, dataset: str, table: str) -> DataFrame:
-        """Read a table back; the ``_load_id`` partition column stays text.
+        """Read a table back, without the rows of loads that are still hidden.
 
-        A table whose loads were all empty has no data files; it reads as an
-        empty DataFrame with the schema recorded when it was written.
+        A table without data files reads as an empty DataFrame with the schema
+        recorded when it was written.
         """
-        path = self.path(dataset, table)
-        if not self._has_data(path):
+        files = self.files(dataset, table)
+        if not files.data_files():
             recorded = self.recorded_schema(dataset, table)
             if recorded is not None:
                 return self.spark.createDataFrame([], recorded)
-        inferred = self.spark.read.option("mergeSchema", "true").parquet(path).schema
-        fields = [T.StructField(f.name, T.StringType() if f.name == LOAD_ID else f.dataType, True)
-                  for f in inferred.fields]
-        return self.spark.read.schema(T.StructType(fields)).option("mergeSchema", "true").parquet(path)
-
-    def _has_data(self, path: str) -> bool:
-        """Whether any data file lies below ``path``. A damaged file counts, so reading it fails."""
-        fs, p = self._fs(path)
-        files = fs.listFiles(p, True) if fs.exists(p) else None
-        while files is not None and files.hasNext():
-            if not files.next().getPath().getName().startswith(("_", ".")):
-                return True
-        return False
+        rows = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(files.current())
+        hidden = files.hidden()
+        return rows.filter(~F.col(LOAD_ID).isin(hidden)) if hidden else rows
 
     def _is_child(self, dataset: str, child: str, table: str) -> bool:
         """Whether ``child`` was written as a child table of ``table``, and does not just share its prefix."""
@@ -173,14 +181,12 @@ class Destination:
         if self.register:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{dataset}` LOCATION '{self.root}/{dataset}'")
 
-    def _register(self, dataset: str, table: str, partitioned: bool) -> None:
+    def _register(self, dataset: str, table: str) -> None:
         if not self.register:
             return
-        name = f"`{dataset}`.`{table}`"
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.catalog.createTable(f"{dataset}.{table}", path=self.path(dataset, table), source="parquet")
-        if partitioned:
-            self.spark.catalog.recoverPartitions(f"{dataset}.{table}")
+        self.spark.sql(f"DROP TABLE IF EXISTS `{dataset}`.`{table}`")
+        self.spark.catalog.createTable(f"{dataset}.{table}", path=self.path(dataset, table), source="parquet",
+                                       recursiveFileLookup="true")
 
     def write(
         self,
@@ -195,9 +201,12 @@ class Destination:
         full_snapshot: bool = False,
         observe_max: Column | None = None,
         observe: bool = True,
+        publish: bool = True,
     ) -> WriteResult:
         """Write one batch by disposition; return the rows staged (and a column's maximum).
 
+        With ``publish=False`` the table stays as it was until the caller runs the result's steps.
+
         With ``observe=False`` (for callers that already know the count, such as
         streaming micro-batches) no metrics are collected and ``rows`` is -1.
         """
@@ -211,38 +220,84 @@ class Destination:
         metrics = [F.count(F.lit(1)).alias("rows")]
         if observe_max is not None:
             metrics.append(observe_max.alias("max_value"))
-        observed = batch.observe(obs, *metrics) if observe else batch
-        path = self.path(dataset, table)
+        if disposition != "replace":
+            batch = self.with_stored_types(batch, dataset, table, key)
+        files = self.files(dataset, table)
+        steps: list[Callable[[], object]] = []
         if disposition == "merge":
-            self._merge(observed, dataset, table, load_id, key, strategy or "delete-insert", as_of, full_snapshot)
-            partitioned = False
+            observed = batch.observe(obs, *metrics) if observe else batch
+            merged = self._merged(observed, dataset, table, load_id, key, strategy or "delete-insert", as_of, full_snapshot)
+            merged.write.mode("overwrite").parquet(files.spare())
+            steps.append(files.next_state())
         else:
-            stamped = add_lineage(observed, load_id)
-            mode = "overwrite"
-            writer = stamped.write.mode(mode).partitionBy(LOAD_ID)
+            stamped = add_lineage(batch, load_id)
+            stamped = stamped.observe(obs, *metrics) if observe else stamped
             if disposition == "append":
-                writer = writer.option("partitionOverwriteMode", "dynamic")
+                steps += self._append(stamped, files, load_id, publish)
             else:
-                writer = writer.option("partitionOverwriteMode", "static")
-                for child in self.tables(dataset):
-                    if self._is_child(dataset, child, table):
-                        self._clear(dataset, child)
-            writer.parquet(path)
-            partitioned = True
-            attempt = f"{path}/{LOAD_ID}={load_id}"
-            if disposition == "append" and self._has_data(attempt) and batch.isEmpty():
-                # An earlier attempt of this load left rows, and this one found none.
-                stamped.drop(LOAD_ID).limit(0).write.mode("overwrite").parquet(attempt)
-        self._register(dataset, table, partitioned)
-        self.record_schema(dataset, table, self._written_schema(batch, disposition, key, strategy), load_id)
+                stamped.write.mode("overwrite").parquet(files.spare())
+                steps += [files.next_state(), *self._emptied_children(dataset, table)]
+        schema = self._written_schema(batch, disposition, key, strategy)
+        steps += [lambda: self._register(dataset, table), lambda: self.record_schema(dataset, table, schema, load_id)]
+        steps = self._run_or_keep(steps, publish)
         if not observe:
-            return WriteResult(table, disposition, -1)
+            return WriteResult(table, disposition, -1, None, steps)
         try:
             got = obs.get
         except Exception:
             # Some plans (an empty batch, for one) deliver no observed row; count directly.
             got = batch.agg(*metrics).first().asDict()
-        return WriteResult(table, disposition, int(got.get("rows") or 0), got.get("max_value"))
+        return WriteResult(table, disposition, int(got.get("rows") or 0), got.get("max_value"), steps)
+
+    @staticmethod
+    def _run_or_keep(steps: list[Callable[[], object]], publish: bool) -> list[Callable[[], object]]:
+        if not publish:
+            return steps
+        run_steps(steps)
+        return []
+
+    @staticmethod
+    def _append(rows: DataFrame, files: TableFiles, load_id: str, publish: bool) -> list[Callable[[], object]]:
+        if not publish:
+            files.hide(load_id)
+        rows.write.mode("overwrite").parquet(files.of_load(load_id))
+        return [] if publish else [lambda: files.show(load_id)]
+
+    def _emptied_children(self, dataset: str, table: str) -> list[Callable[[], object]]:
+        """Write an empty next state of each child table."""
+        steps = []
+        for child in self.tables(dataset):
+            if self._is_child(dataset, child, table):
+                files = self.files(dataset, child)
+                self.read(dataset, child).limit(0).write.mode("overwrite").parquet(files.spare())
+                steps.append(files.next_state())
+        return steps
+
+    def rewrite(self, rows: DataFrame, dataset: str, table: str) -> None:
+        """Make ``rows``, stamps included, the table's whole content; they may be derived from it."""
+        files = self.files(dataset, table)
+        rows.write.mode("overwrite").parquet(files.spare())
+        files.next_state()()
+        self._register(dataset, table)
+
+    def with_stored_types(self, batch: DataFrame, dataset: str, table: str, key: Sequence[str] | None = None) -> DataFrame:
+        """Fit a batch to the table's recorded column types.
+
+        Types that the stored one holds in full are widened.  Values of any
+        other type keep it in a column named ``<column>__v_<type>``.
+        """
+        stored, out = self.recorded_types(dataset, table), []
+        for f in batch.schema.fields:
+            own, kept = f.dataType.simpleString(), stored.get(f.name, f.dataType.simpleString())
+            if own == kept:
+                out.append(F.col(f"`{f.name}`"))
+            elif _holds(kept, own):
+                out.append(F.col(f"`{f.name}`").cast(kept).alias(f.name))
+            elif f.name in (key or ()):
+                raise ValueError(f"key column {f.name} of {dataset}.{table} changed from {kept} to {own}")
+            else:
+                out.append(F.col(f"`{f.name}`").alias(f"{f.name}__v_{normalize_name(own)}"))
+        return batch.select(*out)
 
     @staticmethod
     def _written_schema(batch: DataFrame, disposition: str, key, strategy) -> DataFrame:
@@ -259,7 +314,7 @@ class Destination:
         return batch.select(keyed_row_id(batch, key).alias(ROOT_ID)).distinct()
 
     def write_children(self, children: DataFrame, dataset: str, table: str, parent_disposition: str,
-                       load_id: str, parent_ids: DataFrame | None = None) -> WriteResult:
+                       load_id: str, parent_ids: DataFrame | None = None, publish: bool = True) -> WriteResult:
         """Write a child table alongside its parent.
 
         For merged parents every child of a parent in the batch is removed --
@@ -268,35 +323,30 @@ class Destination:
         """
         obs = Observation(f"rows_{dataset}_{table}_{load_id}".replace(".", "_"))
         metric = F.count(F.lit(1)).alias("rows")
+        children = self.with_stored_types(children, dataset, table) if parent_disposition != "replace" else children
         stamped = children.observe(obs, metric).withColumn(LOAD_ID, F.lit(load_id))
-        path = self.path(dataset, table)
-        if parent_disposition == "merge":
-            if self.exists(dataset, table):
+        files = self.files(dataset, table)
+        if parent_disposition == "append":
+            steps = self._append(stamped, files, load_id, publish)
+        else:
+            if parent_disposition == "merge" and files.exist():
                 current = self.read(dataset, table)
                 if parent_ids is not None:
                     current = current.join(parent_ids, ROOT_ID, "left_anti")
-                merged = current.unionByName(stamped, allowMissingColumns=True)
-            else:
-                merged = stamped
-            merged = merged.checkpoint(eager=True)
-            merged.write.mode("overwrite").parquet(path)
-        else:
-            mode = "dynamic" if parent_disposition == "append" else "static"
-            stamped.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(LOAD_ID).parquet(path)
-        self.record_schema(dataset, table, stamped.drop(LOAD_ID).withColumn(LOAD_ID, F.lit("")), load_id)
+                stamped = current.unionByName(stamped, allowMissingColumns=True)
+            stamped.write.mode("overwrite").parquet(files.spare())
+            steps = [files.next_state()]
+        schema = children.withColumn(LOAD_ID, F.lit(""))
+        steps = self._run_or_keep([*steps, lambda: self.record_schema(dataset, table, schema, load_id)], publish)
         try:
             rows = int(obs.get.get("rows", 0))
         except Exception:
             rows = children.count()
-        return WriteResult(table, parent_disposition, rows)
-
-    def _clear(self, dataset: str, table: str) -> None:
-        """Empty a table this destination wrote, keeping its schema."""
-        current = self.read(dataset, table)
-        current.limit(0).write.mode("overwrite").parquet(self.path(dataset, table))
+        return WriteResult(table, parent_disposition, rows, None, steps)
 
-    def _merge(self, batch: DataFrame, dataset: str, table: str, load_id: str,
-               key: Sequence[str] | None, strategy: str, as_of, full_snapshot: bool) -> None:
+    def _merged(self, batch: DataFrame, dataset: str, table: str, load_id: str,
+                key: Sequence[str] | None, strategy: str, as_of, full_snapshot: bool) -> DataFrame:
+        """The table as it is after the merge."""
         if not key:
             raise ValueError(f"merge into {dataset}.{table} needs a primary key")
         key = list(key)
@@ -308,30 +358,20 @@ class Destination:
                 history = self.spark.createDataFrame([], batch_rows.schema).withColumn(
                     merges.VALID_FROM, F.lit(None).cast("timestamp")).withColumn(
                     merges.VALID_TO, F.lit(None).cast("timestamp"))
-            merged = merges.merge_scd2(history, batch_rows, key, as_of, full_snapshot)
-            merged = add_lineage(merged, load_id, key, history=True)
-        else:
-            stamped = add_lineage(batch, load_id, key)
-            if self.exists(dataset, table):
-                target = self.read(dataset, table)
-                if strategy == "upsert":
-                    merged = merges.merge_upsert(target, stamped, key)
-                elif strategy == "delete-insert":
-                    merged = merges.merge_delete_insert(target, stamped, key)
-                else:
-                    raise ValueError(f"unknown merge strategy {strategy!r}")
-            else:
-                merged = stamped
-        if self.exists(dataset, table):
-            # Cut the lineage to the files about to be replaced before overwriting them.
-            merged = merged.checkpoint(eager=True)
-        merged.write.mode("overwrite").parquet(self.path(dataset, table))
+            return add_lineage(merges.merge_scd2(history, batch_rows, key, as_of, full_snapshot), load_id, key, history=True)
+        stamped = add_lineage(batch, load_id, key)
+        if strategy not in ("upsert", "delete-insert"):
+            raise ValueError(f"unknown merge strategy {strategy!r}")
+        if not self.exists(dataset, table):
+            return stamped
+        merge = merges.merge_upsert if strategy == "upsert" else merges.merge_delete_insert
+        return merge(self.read(dataset, table), stamped, key)
 
     # -- bookkeeping -------------------------------------------------------
     def _append_meta(self, dataset: str, table: str, rows: list[tuple], schema: str) -> None:
         self._ensure_dataset(dataset)
         df = self.spark.createDataFrame(rows, schema)
-        df.write.mode("append").parquet(self.path(dataset, table))
+        df.coalesce(1).write.mode("append").parquet(self.path(dataset, table))
 
     def record_load(self, dataset: str, load_id: str, status: str, counts: dict[str, int],
                     started_at: datetime, completed_at: datetime) -> None:
@@ -402,41 +442,32 @@ class Destination:
         latest = marks.join(ok, "load_id").agg(F.max_by("mark", "_done").alias("mark")).first()
         return json.loads(latest["mark"]) if latest and latest["mark"] is not None else None
 
+    def _recorded(self, dataset: str, table: str) -> tuple[int, dict[str, str]]:
+        """Number and columns of the latest schema recorded for a table (0 and none for a new table)."""
+        if (dataset, table) not in self._schemas:
+            latest = None
+            if not table.startswith("_meta_") and self.exists(dataset, SCHEMAS_TABLE):
+                latest = self.read(dataset, SCHEMAS_TABLE).where(F.col("table_name") == table).agg(
+                    F.max(F.struct("version", "columns")).alias("s")).first()["s"]
+            self._schemas[dataset, table] = (latest["version"], dict(json.loads(latest["columns"]))) if latest else (0, {})
+        return self._schemas[dataset, table]
+
     def recorded_schema(self, dataset: str, table: str) -> str | None:
         """The latest schema recorded for a table, as a DDL string."""
-        if table.startswith("_meta_") or not self.exists(dataset, SCHEMAS_TABLE):
-            return None
-        latest = (self.read(dataset, SCHEMAS_TABLE).where(F.col("table_name") == table)
-                  .orderBy(F.col("version").desc()).select("columns").limit(1).collect())
-        if not latest:
-            return None
-        return ", ".join(f"`{n}` {t}" for n, t in json.loads(latest[0]["columns"]))
+        return ", ".join(f"`{n}` {t}" for n, t in self.recorded_types(dataset, table).items()) or None
 
     def recorded_types(self, dataset: str, table: str) -> dict[str, str]:
         """Column name to type of the latest recorded schema (empty for a new table)."""
-        if table.startswith("_meta_") or not self.exists(dataset, SCHEMAS_TABLE):
-            return {}
-        latest = (self.read(dataset, SCHEMAS_TABLE).where(F.col("table_name") == table)
-                  .orderBy(F.col("version").desc()).select("columns").limit(1).collect())
-        return {n: t for n, t in json.loads(latest[0]["columns"])} if latest else {}
+        return self._recorded(dataset, table)[1]
 
     def record_schema(self, dataset: str, table: str, df: DataFrame, load_id: str) -> bool:
         """Add a ``_meta_schemas`` row when a table's column set or types change."""
-        own = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+        version, known = self._recorded(dataset, table)
         # Stored columns that this batch lacks are still part of the table.
-        cols = json.dumps([[n, t] for n, t in (self.recorded_types(dataset, table) | own).items()])
-        if self._schemas.get((dataset, table)) == cols:
+        columns = known | {f.name: f.dataType.simpleString() for f in df.schema.fields}
+        if columns == known:
             return False
-        if self.exists(dataset, SCHEMAS_TABLE):
-            known = self.read(dataset, SCHEMAS_TABLE).where(F.col("table_name") == table)
-            latest = known.orderBy(F.col("version").desc()).select("columns", "version").limit(1).collect()
-            if latest and latest[0]["columns"] == cols:
-                self._schemas[(dataset, table)] = cols
-                return False
-            version = (latest[0]["version"] + 1) if latest else 1
-        else:
-            version = 1
-        self._append_meta(dataset, SCHEMAS_TABLE, [(table, version, cols, load_id)],
+        self._append_meta(dataset, SCHEMAS_TABLE, [(table, version + 1, json.dumps([*columns.items()]), load_id)],
                           "table_name string, version int, columns string, load_id string")
-        self._schemas[(dataset, table)] = cols
+        self._schemas[dataset, table] = version + 1, columns
         return True

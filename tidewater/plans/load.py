@@ -2,10 +2,11 @@
 
 A load has one id.  For each table it builds the batch (lazily; a ``skip``
 table's source is never built), applies the cursor filter from the last
-saved mark and drops rows already loaded at that mark, writes by
-disposition, and observes the rows staged and the new mark during the same
-write.  Only after all data is written are the marks saved, and only then is
-the load recorded as ``success``.  A load id already recorded as
+saved mark, drops rows already loaded at that mark, and stores what is left.
+From then on the source is not read again: rows, marks and remembered rows all
+come from the stored batch.  The tables change only when all of them are
+written; then the marks are saved, and only then is the load recorded as
+``success``.  A load that fails leaves every table as it was.  A load id already recorded as
 ``success`` is not run again, and rerunning an unfinished load id replaces
 whatever it had written.  Failures are reported, never raised.
 """
@@ -21,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators import incremental as inc
-from tidewater.plans.destination import Destination, keyed_row_id
+from tidewater.plans.destination import Destination, keyed_row_id, run_steps
+from tidewater.session import StoredRows
 
 
 @dataclass
@@ -35,12 +37,17 @@ class TableLoad:
     strategy: str | None = None
     cursor: str | None = None
     initial_value: Any = None
+    # Instant from which a history load's versions hold (default: when the load starts).
     as_of: Any = None
+    # Whether the batch is the whole source table, so that keys it lacks are closed in a history.
+    full_snapshot: bool = False
     children: Callable[[DataFrame], dict[str, DataFrame]] | None = None
     prepare: Callable[[DataFrame, dict], DataFrame] | None = None
     identity: Callable[[DataFrame], Column] | None = None
     # When true, ``source`` takes the cursor bound in force, so it can narrow the read itself.
     bound_to_source: bool = False
+    # Something the report should tell about this table.
+    warning: str | None = None
 
     def row_identity(self, df: DataFrame) -> Column:
         """What makes two rows the same load of one record: the key, else the whole row."""
@@ -64,6 +71,7 @@ class RunReport:
     run_id: str | None = None
     load_id: str | None = None
     tables: dict[str, int] = field(default_factory=dict)
+    warnings: list[str] = field(default_factory=list)
 
 
 def _now() -> datetime:
@@ -113,7 +121,9 @@ def load_tables(
     if dest.load_succeeded(dataset, load_id):
         return RunReport(pipeline_id, "success", started.isoformat(), _now().isoformat(), 0,
                          None, run_id, load_id, {})
+    stored = StoredRows(dest.spark, "load")
     try:
+        publish: list[Callable[[], object]] = []
         marks: list[tuple[TableLoad, Any, DataFrame]] = []
         for t in tables:
             if t.disposition == "skip":
@@ -133,10 +143,7 @@ def load_tables(
                         .where(~(at_mark & F.col("_seen").isNotNull()))
                         .drop("_identity", "_seen")
                     )
-            staged = t.children is not None or t.prepare is not None
-            if staged:
-                # Parent and child tables derive from one staged copy of the batch.
-                raw = raw.checkpoint(eager=True)
+            raw = stored.keep(raw, t.name)
             if t.prepare is not None:
                 # Stored columns keep their types: normalisation sees what the table already holds.
                 parent = t.prepare(raw, dest.recorded_types(dataset, t.name))
@@ -148,20 +155,23 @@ def load_tables(
                     counts[t.name] = 0
                     continue
                 raise ValueError(f"records of {t.name} lack the key {list(t.key)}")
-            observe = t.cursor if (t.cursor and not staged) else None
-            result = dest.write(parent, dataset, t.name, t.disposition, load_id, t.key, t.strategy, t.as_of,
-                                observe_max=inc.mark_of_max(parent, observe) if observe else None)
+            result = dest.write(parent, dataset, t.name, t.disposition, load_id, t.key, t.strategy, t.as_of or started,
+                                t.full_snapshot, publish=False)
+            publish += result.publish
             counts[t.name] = result.rows
             if t.children is not None:
                 parents = dest.parent_ids(parent, t.key) if t.disposition == "merge" else None
                 for child_name, child_df in t.children(raw).items():
-                    res = dest.write_children(child_df, dataset, child_name, t.disposition, load_id, parents)
+                    res = dest.write_children(child_df, dataset, child_name, t.disposition, load_id, parents,
+                                              publish=False)
+                    publish += res.publish
                     counts[child_name] = res.rows
             if t.cursor:
-                top = result.max_value if observe else raw.agg(inc.mark_of_max(raw, t.cursor)).first()[0]
+                top = raw.agg(inc.mark_of_max(raw, t.cursor)).first()[0]
                 if top is not None:
                     new_mark = top if previous is None else max(top, previous)
                     marks.append((t, new_mark, raw))
+        run_steps(publish)
         for t, mark, raw in marks:
             at_mark = raw.where(F.col(t.cursor) == inc.bound_literal(raw, t.cursor, mark))
             dest.save_seen(dataset, t.name, t.cursor, mark, at_mark.select(t.row_identity(at_mark).alias("_identity")),
@@ -170,9 +180,11 @@ def load_tables(
         completed = _now()
         dest.record_load(dataset, load_id, "success", counts, started, completed)
         return RunReport(pipeline_id, "success", started.isoformat(), completed.isoformat(),
-                         sum(counts.values()), None, run_id, load_id, counts)
+                         sum(counts.values()), None, run_id, load_id, counts, [t.warning for t in tables if t.warning])
     except Exception as exc:
         completed = _now()
         text = redact(error_text(exc), secrets)
         return RunReport(pipeline_id, "failed", started.isoformat(), completed.isoformat(), 0,
                          text, run_id, load_id, {})
+    finally:
+        stored.remove()

@@ -42,3 +42,20 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder below the shared root for one run of a job."""
     return f"{shared_root(spark)}/tidewater-runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+class StoredRows:
+    """Copies of DataFrames on shared storage, for one piece of work that reads them several times."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark, self.root = spark, new_run_dir(spark, label)
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.root}/{name}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self) -> None:
+        """Delete the copies."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.root)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -85,6 +85,30 @@ class SqlSource:
         rows = self.spark.sql(f"SHOW TABLES IN {'.'.join(f'`{p}`' for p in self.namespace.split('.'))}")
         return [r["tableName"] for r in rows.select("tableName").collect()]
 
+    def primary_key(self, table: str) -> list[str]:
+        """The table's key columns in key order, empty if it has none.
+
+        JDBC databases report it in their metadata; catalog tables name it in the
+        property ``primary_key``, separated by commas.
+        """
+        if self.jdbc is None:
+            rows = self.spark.sql(f"SHOW TBLPROPERTIES {self._quoted(table)}").filter("key = 'primary_key'").collect()
+            return [c.strip() for r in rows for c in r["value"].split(",") if c.strip()]
+        jvm = self.spark.sparkContext._jvm
+        login = jvm.java.util.Properties()
+        for name, value in (("user", self.jdbc.user), ("password", self.jdbc.password)):
+            if value is not None:
+                login.setProperty(name, value)
+        connection = jvm.java.sql.DriverManager.getConnection(self.jdbc.url, login)
+        try:
+            schema = self.namespace.split(".", 1)[1] if "." in self.namespace else None
+            found, columns = connection.getMetaData().getPrimaryKeys(None, schema, table), {}
+            while found.next():
+                columns[found.getShort("KEY_SEQ")] = found.getString("COLUMN_NAME")
+            return [columns[k] for k in sorted(columns)]
+        finally:
+            connection.close()
+
     def scan(self, table: str) -> DataFrame:
         """The whole table, lazily; filters and projections applied later are pushed down."""
         return self.spark.table(self._quoted(table))
@@ -101,11 +125,11 @@ def split_scan(spark: SparkSession, target: JdbcTarget, table: str, column: str,
     bounds = split_bounds(column_only, column, splits).orderBy("split").collect()
     # Quote the column the way the database's JDBC dialect does.
     quoted = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(target.url).quoteIdentifier(column)
-    predicates = []
-    for i, b in enumerate(bounds):
-        upper_op = "<=" if i == len(bounds) - 1 else "<"
-        lower, upper = _sql_literal(b["lower"]), _sql_literal(b["upper"])
-        predicates.append(f"{quoted} >= {lower} AND {quoted} {upper_op} {upper}")
+    # The outer ranges are open, so rows that arrive outside the bounds are read too.
+    cuts = [_sql_literal(b["lower"]) for b in bounds[1:]]
+    predicates = [" AND ".join([f"{quoted} >= {low}"] * (low is not None) + [f"{quoted} < {high}"] * (high is not None))
+                  for low, high in zip([None, *cuts], [*cuts, None])]
+    predicates = [p for p in predicates if p] or [f"{quoted} IS NOT NULL"]
     predicates.append(f"{quoted} IS NULL")
     return spark.read.jdbc(target.url, table, predicates=predicates, properties=props)
 

@@ -90,8 +90,7 @@ class ScanSink:
         if self.dest.exists(self.dataset, "scans_latest"):
             batch = self.dest.read(self.dataset, "scans_latest").select(*cols).unionByName(batch)
         best = latest_per_key(batch, ["shipment_id"], ["scanned_at", "modified_at", "line_no"])
-        best = best.withColumn(LOAD_ID, F.lit(load_id)).checkpoint(eager=True)
-        best.write.mode("overwrite").parquet(self.dest.path(self.dataset, "scans_latest"))
+        self.dest.rewrite(best.withColumn(LOAD_ID, F.lit(load_id)), self.dataset, "scans_latest")
 
 
 def stream_id(spark: SparkSession, checkpoint: str) -> str:
