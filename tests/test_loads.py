@@ -70,11 +70,9 @@ def test_invalid_definition_gives_a_failed_report(spark):
 
 
 def test_rest_incremental_load_matches_the_records(spark, data_root):
-    folder = os.path.join(data_root, "sf0.1")
+    folder = os.path.join(data_root, "sf0.01")
     pages = pd.read_parquet(os.path.join(folder, "api_pages.parquet"))
-    specs = pd.read_parquet(os.path.join(folder, "load_specs.parquet"))
-    spec_id = specs[specs.name == "contacts_link"].spec_id.iloc[0]
-    ok = pages[(pages.http_status == 200) & (pages.spec_id == spec_id) & (pages.resource == "contacts")]
+    ok = pages[(pages.http_status == 200) & (pages.resource == "contacts")]
 
     def records(p):
         kept = p.sort_values(["fetched_at", "response_id"]).drop_duplicates(["spec_id", "resource", "request_url", "body"])

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from tidewater.jobs.control import SCHEDULE_CHECK_AT
 from tidewater.operators.specs import due_specs
 from tidewater.plans.destination import ROW_ID, Destination
-from tidewater.plans.load import RunReport, load_tables
+from tidewater.plans.load import RunReport, TableLoad, load_tables
 from tidewater.plans.run import rest_table_loads, run_definition
 from tidewater.plans.spec import LoadSpec, resolve_auth
 from tidewater.session import new_run_dir, read_table, use_utc
+from tidewater.sources import exchanges
 from tidewater.sources.rest import page_records
 from tidewater.sources.rest_api import RecordedApi
 from tidewater.sources.sql import SqlSource
@@ -68,14 +69,17 @@ def rest_api_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rest_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two cursor loads of contacts_link: all records first, then those at or after the saved mark."""
+    """Two cursor loads of contacts_link: all records first, then those at or after the saved mark.
+
+    The contacts pages of all definitions come from one endpoint, so together they are the API.
+    """
     use_utc(spark)
     specs, pages = read_table(spark, tables_dir, "load_specs"), read_table(spark, tables_dir, "api_pages")
     row = _definition(specs, "contacts_link")
     spec = LoadSpec.from_row(row)
     dest = Destination(spark, new_run_dir(spark, "rest-incremental"))
     for load_id, as_of in (("R1", SPLIT_AT), ("R2", None)):
-        api = RecordedApi(pages, spec.spec_id, as_of=as_of)
+        api = RecordedApi(pages, None, as_of=as_of)
         # The saved mark travels with the request as parameter ``<cursor_path>``.
         read = (lambda s, p, bound, api=api: api.records(p.table_name, p.cursor_path, bound))
         _require(run_definition(spark, row, dest, load_id, {"rest": read}))
@@ -91,6 +95,28 @@ def rest_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def rest_detected_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every resource of the recorded sessions, finding out how each API links its pages.
+
+    Sessions whose next page was never received are loaded as far as they go
+    and listed in the table ``missing_pages``.
+    """
+    use_utc(spark)
+    pages = exchanges.session_pages(read_table(spark, tables_dir, "api_exchanges")).checkpoint(eager=True)
+    record = F.parse_json("record")
+    kinds = {"record_id": ("id", "bigint"), "label": ("label", "string"), "amount": ("amount", "double"),
+             "updated": ("updated", "timestamp")}
+    records = exchanges.page_records(pages).select(
+        "session_id", "page", "idx", "exchange_id",
+        *[F.try_variant_get(record, f"$.{field}", kind).alias(name) for name, (field, kind) in kinds.items()])
+    dest = Destination(spark, new_run_dir(spark, "detected"))
+    _require(load_tables(dest, "raw_detected", "L1", [
+        TableLoad("records", lambda: records),
+        TableLoad("missing_pages", lambda: pages.filter("missing IS NOT NULL").select("session_id", "resource", "page", "missing")),
+    ]))
+    return dest.read("raw_detected", "records").select(*records.columns)
+
+
 def _column(df: DataFrame, name: str, dtype: str):
     """A column by name, or typed null when no loaded record had that key."""
     return (F.col(name) if name in df.columns else F.lit(None)).cast(dtype).alias(name)

@@ -370,8 +370,10 @@ class Destination:
     # -- bookkeeping -------------------------------------------------------
     def _append_meta(self, dataset: str, table: str, rows: list[tuple], schema: str) -> None:
         self._ensure_dataset(dataset)
-        df = self.spark.createDataFrame(rows, schema)
-        df.coalesce(1).write.mode("append").parquet(self.path(dataset, table))
+        types = [field.rsplit(" ", 1) for field in schema.split(", ")]
+        # A few literals need no Python worker.
+        values = F.array(*[F.struct(*[F.lit(v).cast(t).alias(n) for v, (n, t) in zip(row, types, strict=True)]) for row in rows])
+        self.spark.range(1, numPartitions=1).select(F.inline(values)).write.mode("append").parquet(self.path(dataset, table))
 
     def record_load(self, dataset: str, load_id: str, status: str, counts: dict[str, int],
                     started_at: datetime, completed_at: datetime) -> None:
@@ -388,13 +390,12 @@ class Destination:
         loads = self.read(dataset, LOADS_TABLE)
         return loads.where((F.col("load_id") == load_id) & (F.col("status") == "success")).limit(1).count() > 0
 
-    def save_mark(self, dataset: str, table: str, cursor: str, mark, load_id: str) -> None:
-        """Record a table's cursor mark (as JSON text) under a load id."""
-        if mark is None:
-            return
-        text = self._mark_text(mark)
-        self._append_meta(dataset, CURSORS_TABLE, [(table, cursor, text, load_id)],
-                          "table_name string, cursor_path string, mark string, load_id string")
+    def save_marks(self, dataset: str, marks: Sequence[tuple[str, str, object]], load_id: str) -> None:
+        """Record cursor marks (table, cursor, value) as JSON text under a load id."""
+        rows = [(table, cursor, self._mark_text(mark), load_id) for table, cursor, mark in marks]
+        if rows:
+            self._append_meta(dataset, CURSORS_TABLE, rows,
+                              "table_name string, cursor_path string, mark string, load_id string")
 
     @staticmethod
     def _mark_text(mark) -> str:
@@ -403,6 +404,8 @@ class Destination:
             if mark.tzinfo is not None:
                 mark = mark.astimezone(timezone.utc).replace(tzinfo=None)
             mark = mark.isoformat(timespec="microseconds")
+        if isinstance(mark, float) and mark.is_integer():
+            mark = int(mark)
         return json.dumps(mark)
 
     def save_seen(self, dataset: str, table: str, cursor: str, mark, identities: DataFrame, load_id: str) -> None:
@@ -428,6 +431,13 @@ class Destination:
             seen = seen.join(ok, "load_id", "left_semi")
         return seen.select(F.col("row_identity").alias("_identity")).distinct()
 
+    def remembered_keys(self, dataset: str, table: str, cursor: str, mark) -> int:
+        """How many distinct keys were loaded at ``mark`` so far; rows without a key do not count."""
+        if mark is None:
+            return 0
+        no_key = F.sha2(F.to_json(F.array(F.lit(None).cast("string"))), 256)
+        return self.seen_rows(dataset, table, cursor, mark).filter(F.col("_identity") != no_key).count()
+
     def last_mark(self, dataset: str, table: str, cursor: str):
         """The mark saved by the latest successful load, JSON-decoded (or None)."""
         if not self.exists(dataset, CURSORS_TABLE):

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators import incremental as inc
+from tidewater.operators import merge as merges
 from tidewater.plans.destination import Destination, keyed_row_id, run_steps
 from tidewater.session import StoredRows
 
@@ -147,6 +148,8 @@ def load_tables(
             if t.prepare is not None:
                 # Stored columns keep their types: normalisation sees what the table already holds.
                 parent = t.prepare(raw, dest.recorded_types(dataset, t.name))
+            elif t.disposition == "merge" and t.key:
+                parent = merges.dedup_by_key(raw, t.key, [t.cursor] if t.cursor else [])
             else:
                 parent = raw
             if t.key and any(k not in parent.columns for k in t.key):
@@ -176,7 +179,7 @@ def load_tables(
             at_mark = raw.where(F.col(t.cursor) == inc.bound_literal(raw, t.cursor, mark))
             dest.save_seen(dataset, t.name, t.cursor, mark, at_mark.select(t.row_identity(at_mark).alias("_identity")),
                            load_id)
-            dest.save_mark(dataset, t.name, t.cursor, mark, load_id)
+        dest.save_marks(dataset, [(t.name, t.cursor, mark) for t, mark, _ in marks], load_id)
         completed = _now()
         dest.record_load(dataset, load_id, "success", counts, started, completed)
         return RunReport(pipeline_id, "success", started.isoformat(), completed.isoformat(),

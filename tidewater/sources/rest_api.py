@@ -21,23 +21,23 @@ import base64
 import json
 import math
 import os
-import re
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from email.utils import parsedate_to_datetime
 from typing import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from tidewater.sources.paging import next_page, records_of
 from tidewater.sources.rest import page_records
 
 RECORD_SCHEMA = "resource string, page_url string, page bigint, idx int, record string, fetched_at timestamp"
-_NEXT_LINK = re.compile(r'<([^>]*)>\s*;\s*rel="?next"?')
 
 
 @dataclass
@@ -165,15 +165,24 @@ class ApiClient:
             if resp.status == 429 or resp.status >= 500:
                 if attempt == self.max_retries:
                     break
-                retry_after = resp.headers.get("retry-after")
-                delay = float(retry_after) if retry_after and retry_after.replace(".", "", 1).isdigit() \
-                    else min(2 ** attempt, self.max_wait)
-                time.sleep(min(delay, self.max_wait))
+                time.sleep(_asked_wait(resp.headers.get("retry-after"), min(2 ** attempt, self.max_wait)))
                 continue
             return resp
         raise RuntimeError(f"GET failed after {self.max_retries + 1} attempts with HTTP {resp.status}")
 
 
+def _asked_wait(retry_after: str | None, otherwise: float) -> float:
+    """Seconds that a ``Retry-After`` header asks for, given as a number or a date."""
+    try:
+        return max(0.0, float(retry_after))
+    except (TypeError, ValueError):
+        pass
+    try:
+        return max(0.0, (parsedate_to_datetime(retry_after) - datetime.now(timezone.utc)).total_seconds())
+    except (TypeError, ValueError):
+        return otherwise
+
+
 def _with_params(url: str, params: dict) -> str:
     if not params:
         return url
@@ -184,11 +193,13 @@ def _with_params(url: str, params: dict) -> str:
 
 
 def _records(body: str, data_path: str | None) -> tuple[list, dict]:
+    """A page's records, and its body if that is an object."""
     value = json.loads(body)
-    if isinstance(value, dict):
-        items = value.get(data_path or "data") or []
-        return (items if isinstance(items, list) else []), value
-    return (value if isinstance(value, list) else []), {}
+    meta = value if isinstance(value, dict) else {}
+    items = meta.get(data_path) or [] if data_path else records_of(value)
+    if not isinstance(items, list):
+        raise RuntimeError("no records found in the page")
+    return items, meta
 
 
 class PagePlan(InputPartition):
@@ -296,7 +307,7 @@ class RestApiReader(DataSourceReader):
             now = datetime.now(timezone.utc)
             for i, item in enumerate(items):
                 yield (res["name"], url, page, i, json.dumps(item), now)
-            url = _next_url(resp, meta)
+            url = next_page(url, resp.headers.get("link"), meta)
             page += 1
 
 
@@ -307,18 +318,6 @@ def _stripe(start: int, step: int):
         page += step
 
 
-def _next_url(resp: Response, meta: dict) -> str | None:
-    link = resp.headers.get("link")
-    if link:
-        m = _NEXT_LINK.search(link)
-        if m:
-            return m.group(1)
-    for key in ("next", "next_url", "nextPage"):
-        if isinstance(meta.get(key), str) and meta.get(key):
-            return meta[key]
-    return None
-
-
 class RestApiDataSource(DataSource):
     """``spark.read.format("tidewater_rest")``: records of a REST API's resources."""
 
@@ -354,11 +353,12 @@ class RecordedApi:
     """An API replayed from recorded responses: each distinct successful page once.
 
     ``as_of`` limits the replay to pages fetched before that instant, i.e. the
-    API as a loader running then would have seen it.
+    API as a loader running then would have seen it.  Without ``spec_id`` the pages
+    of all definitions are replayed as one API.
     """
 
-    def __init__(self, pages: DataFrame, spec_id: str, as_of: datetime | None = None):
-        self.pages = pages.where(F.col("spec_id") == spec_id)
+    def __init__(self, pages: DataFrame, spec_id: str | None, as_of: datetime | None = None):
+        self.pages = pages if spec_id is None else pages.where(F.col("spec_id") == spec_id)
         if as_of is not None:
             self.pages = self.pages.where(F.col("fetched_at") < F.lit(as_of))
         self.requests: list[dict] = []
