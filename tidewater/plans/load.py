@@ -177,7 +177,7 @@ def load_tables(
         run_steps(publish)
         for t, mark, raw in marks:
             at_mark = raw.where(F.col(t.cursor) == inc.bound_literal(raw, t.cursor, mark))
-            dest.save_seen(dataset, t.name, t.cursor, mark, at_mark.select(t.row_identity(at_mark).alias("_identity")),
+            dest.save_seen(dataset, t.name, t.cursor, mark, at_mark.select(t.row_identity(at_mark).alias("_identity")).distinct(),
                            load_id)
         dest.save_marks(dataset, [(t.name, t.cursor, mark) for t, mark, _ in marks], load_id)
         completed = _now()

@@ -108,7 +108,7 @@ _READERS = {
 
 def file_records(spark: SparkSession, bucket_url: str, file_glob: str = "**/*", fmt: str = "csv",
                  schema=None, options: dict | None = None) -> DataFrame:
-    """Rows inside the files a glob selects, each with ``_file_url`` lineage.
+    """Rows inside the files a glob selects, each with its ``_file_url`` and ``_file_modified_at``.
 
     The listing (metadata only) gives the exact files, so the glob's
     ``**/`` semantics hold; Spark's own reader then splits and parses them in
@@ -122,8 +122,10 @@ def file_records(spark: SparkSession, bucket_url: str, file_glob: str = "**/*",
     if not paths:
         if schema is None:
             raise ValueError(f"no files match {file_glob!r} below {bucket_url!r}")
-        return spark.createDataFrame([], schema).withColumn("_file_url", F.lit(None).cast("string"))
-    return reader.load(paths).withColumn("_file_url", F.col("_metadata.file_path"))
+        return spark.createDataFrame([], schema).withColumns({
+            "_file_url": F.lit(None).cast("string"), "_file_modified_at": F.lit(None).cast("timestamp")})
+    return reader.load(paths).withColumns({
+        "_file_url": F.col("_metadata.file_path"), "_file_modified_at": F.col("_metadata.file_modification_time")})
 
 
 def apply_bucket_credentials(spark: SparkSession, bucket_url: str, credentials: dict) -> None:
