@@ -120,15 +120,17 @@ def test_jdbc_database_is_discovered_and_cursor_filter_pushed(spark):
 
 
 def test_jdbc_table_is_read_in_parallel_ranges(spark):
-    from tidewater.sources.sql import jdbc_target, split_scan
-
     url = "jdbc:derby:memory:tidewater_split;create=true"
     # Made-up rows for the test, with null split values.
     rows = spark.createDataFrame([(i, None if i % 50 == 0 else i * 3) for i in range(1000)], "id int, v int")
     rows.write.mode("overwrite").jdbc(url, "SPLITS")
-    df = split_scan(spark, jdbc_target(url), "SPLITS", "v", splits=8)
+    source = SqlSource.connect(spark, url, schema="APP")
+    bounds = source.range_bounds("SPLITS", "v", 8)
+    spark.createDataFrame([(1000, -5), (1001, 9999)], "id int, v int").write.mode("append").jdbc(url, "SPLITS")
+    df = source.scan_ranges("SPLITS", "v", bounds, "part")
     assert df.rdd.getNumPartitions() == 9
-    assert sorted(r["id"] for r in df.collect()) == list(range(1000))
+    assert sorted(r["id"] for r in df.collect()) == list(range(1002))
+    assert max(r["count"] for r in df.groupBy("part").count().collect()) < 200
 
 
 def test_listing_a_folder_by_glob_reads_no_contents(spark):

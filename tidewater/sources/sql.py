@@ -7,20 +7,21 @@ and filters and column lists are pushed into the database's own queries.  A
 ``catalog:<catalog>.<namespace>`` string reads tables already in a Spark
 catalog (Iceberg, Hive or the session catalog) the same way.
 
-Large tables can be read in parallel ranges of a split column with
-:func:`split_scan`, whose ranges come from approximate quantiles so each
-read gets a similar share of rows.
+Large tables are read in parallel ranges of a column (:meth:`SqlSource.scan_ranges`),
+whose bounds come from approximate quantiles, so each read gets a similar share
+of the rows.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
-from decimal import Decimal
+from functools import reduce
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.operators.incremental import split_bounds
 
@@ -113,33 +114,23 @@ class SqlSource:
         """The whole table, lazily; filters and projections applied later are pushed down."""
         return self.spark.table(self._quoted(table))
 
+    def range_bounds(self, table: str, column: str, reads: int = 16) -> list:
+        """Values of ``column`` that divide the table into ``reads`` ranges of similar size; only that column is read."""
+        bounds = split_bounds(self.scan(table).select(column), column, reads).orderBy("split").collect()
+        return sorted({b["lower"] for b in bounds[1:]})
 
-def split_scan(spark: SparkSession, target: JdbcTarget, table: str, column: str, splits: int = 16) -> DataFrame:
-    """Read a JDBC table in ``splits`` parallel ranges of ``column`` with similar row counts.
-
-    The bounds come from :func:`split_bounds` over the column alone (a pushed
-    projection); each range becomes one JDBC query with its own predicate.
-    """
-    props = {k: v for k, v in (("user", target.user), ("password", target.password)) if v is not None}
-    column_only = spark.read.jdbc(target.url, table, properties=props).select(column)
-    bounds = split_bounds(column_only, column, splits).orderBy("split").collect()
-    # Quote the column the way the database's JDBC dialect does.
-    quoted = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(target.url).quoteIdentifier(column)
-    # The outer ranges are open, so rows that arrive outside the bounds are read too.
-    cuts = [_sql_literal(b["lower"]) for b in bounds[1:]]
-    predicates = [" AND ".join([f"{quoted} >= {low}"] * (low is not None) + [f"{quoted} < {high}"] * (high is not None))
-                  for low, high in zip([None, *cuts], [*cuts, None])]
-    predicates = [p for p in predicates if p] or [f"{quoted} IS NOT NULL"]
-    predicates.append(f"{quoted} IS NULL")
-    return spark.read.jdbc(target.url, table, predicates=predicates, properties=props)
-
-
-def _sql_literal(value) -> str:
-    """A bound as SQL text: numbers bare, times and text quoted."""
-    if isinstance(value, bool):
-        return "TRUE" if value else "FALSE"
-    if isinstance(value, (int, float, Decimal)):
-        return str(value)
-    if isinstance(value, datetime):
-        return "'" + value.isoformat(sep=" ") + "'"
-    return "'" + str(value).replace("'", "''") + "'"
+    def scan_ranges(self, table: str, column: str, bounds: Sequence, part: str | None = None) -> DataFrame:
+        """The whole table through one read per range, side by side, each asking the database for its own rows.
+
+        The outer ranges are open and a last read takes the rows without a value,
+        so rows that arrived since the bounds were chosen are read once, too.
+        ``part`` names a column for the number of the read.
+        """
+        at, reads = F.col(f"`{column}`"), []
+        for low, high in zip([None, *bounds], [*bounds, None]):
+            inside = [at >= F.lit(low)] * (low is not None) + [at < F.lit(high)] * (high is not None)
+            reads.append(reduce(Column.__and__, inside, at.isNotNull()))
+        scans = [self.scan(table).filter(condition) for condition in [*reads, at.isNull()]]
+        if part:
+            scans = [scan.withColumn(part, F.lit(number)) for number, scan in enumerate(scans)]
+        return reduce(DataFrame.unionAll, scans)
