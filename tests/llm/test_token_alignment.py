@@ -29,7 +29,7 @@ def files():
 def plain(texts, files):
     a, b = Tokenizer.from_file(files[0]), SentencePieceProcessor(model_file=files[1])
     a.encode_special_tokens = True
-    alphabet = token_alignment._byte_alphabet()
+    alphabet = token_alignment.byte_alphabet()
     found, documents = [], Counter()
     for text in texts:
         sides = []

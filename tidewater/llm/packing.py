@@ -13,8 +13,10 @@ or when no exchange helps.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.staging import stage
+from tidewater.llm.token_alignment import byte_alphabet
 
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 100_000
@@ -32,11 +35,21 @@ CACHED_WORDS = 300_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+#: Pre-tokenizer pattern and normalisers with which a text's ids are those of its white-space separated words in a row.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+WORD_NORMALISERS = ["NFC", "Replace", "Lowercase"]
+#: Letters before this one have no combining marks and one lower-case form.
+LAST_LATIN = "\u0250"
+
+
+def _is_latin(text: str) -> bool:
+    return text.isalpha() and (text.isascii() or max(text) < LAST_LATIN)
+
+
 class WordIds(dict):
     """Token ids of white-space separated words, as bytes, kept for the words met last.
 
-    For tokenizers that drop white space and split letters from punctuation, a
-    text's ids are those of its words in a row.
+    Tokenizers that do not treat words one by one get whole texts.
     """
 
     def __init__(self, path: str, size: int = CACHED_WORDS):
@@ -46,6 +59,13 @@ class WordIds(dict):
         super().__init__()
         self.path, self.size, self.older = path, size, {}
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.letters = {byte: char for char, byte in byte_alphabet().items()}
+        settings = json.loads(self.tokenizer.to_str())
+        normalisers = (settings["normalizer"] or {}).get("normalizers", [])
+        splits = (settings["pre_tokenizer"] or {}).get("pretokenizers", [])
+        self.by_words = [n["type"] for n in normalisers] == WORD_NORMALISERS and [s["type"] for s in splits] == [
+            "Split", "ByteLevel"] and splits[0]["pattern"] == {"Regex": WORD_PATTERN}
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -53,11 +73,13 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         ids = self.older.get(word)
         if ids is None:
-            stem = word[:-1]
-            if word.isascii() and stem.isalpha() and not word[-1].isalnum():
-                ids = self[stem.lower()] + self[word[-1]]
-            elif word.isascii() and word.isalpha() and not word.islower():
-                ids = self[word.lower()]
+            stem, last, low = word[:-1], word[-1], word.lower()
+            if last.isascii() and not last.isalnum() and _is_latin(stem.lower()):
+                ids = self[stem] + self[last]
+            elif _is_latin(low):
+                # One run of letters is one piece for the vocabulary, spelled in its alphabet of bytes.
+                ids = self[low] if low != word else array("I", [t.id for t in self.model.tokenize(
+                    word if word.isascii() else "".join(map(self.letters.__getitem__, word.encode())))]).tobytes()
             else:
                 ids = self.encode(word)
         if len(word) <= 40:
@@ -68,7 +90,8 @@ class WordIds(dict):
         return ids
 
     def text(self, text: str) -> bytes:
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # split() takes these for white space, the tokenizer doesn't
+        # split() takes these for white space, the tokenizer doesn't.
+        if not self.by_words or any(c in text for c in "\x1c\x1d\x1e\x1f"):
             return self.encode(text)
         return b"".join(map(self.__getitem__, text.split()))
 

@@ -72,7 +72,7 @@ class Aligner:
         self.a = Tokenizer.from_file(bytes_file)
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_file=pieces_file)
-        alphabet = _byte_alphabet()
+        alphabet = byte_alphabet()
         tokens = {i: token for token, i in self.a.get_vocab(with_added_tokens=False).items()}
         names = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         self.a_vocabulary = _Vocabulary([bytes(map(alphabet.get, tokens.get(i, ""))) for i in range(max(tokens) + 1)], "|")
@@ -149,7 +149,7 @@ def _aligned(a: list[list[int]], b: list[list[int]], a_vocabulary: _Vocabulary,
                   np.repeat(a_ids << 32, links) | b_ids[partner])
 
 
-def _byte_alphabet() -> dict[str, int]:
+def byte_alphabet() -> dict[str, int]:
     """The printable characters that stand for bytes in byte-level vocabularies."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in set(shown)]
