@@ -260,3 +260,14 @@ def test_pipeline_stages_keep_columns(spark, docs):
     for name, apply in corpus_pipeline.STAGES[:-1]:
         kept = apply(spark, kept, "")
         assert kept.columns == docs.columns, name
+
+
+def test_rows_of_one_id_are_judged_by_their_texts(spark, rows):
+    """Made-up rows: equal texts in two spellings, and a clean text under the id of a near copy."""
+    text = rows[0][1]
+    docs = spark.createDataFrame([(1, text, "aa", "s", 1), (1, text.replace(" ", "  "), "aa", "s", 1), (2, f"{text} more", "aa", "s", 1),
+                                  (2, rows[1][1], "aa", "s", 1)], SCHEMA)
+    kept = corpus_pipeline.first_copies(spark, docs, "")
+    assert kept.count() == 3
+    kept = corpus_pipeline.one_per_group(spark, kept, "").collect()
+    assert len(kept) == 2 and rows[1][1] in [r.text for r in kept]

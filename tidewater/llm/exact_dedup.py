@@ -110,5 +110,5 @@ def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     same = F.col(id_col).eqNullSafe(F.col("repeated id"))
     if again.isEmpty():
         return rows
-    return rows.join(again, same, "left_anti").unionByName(
-        rows.join(again, same, "left_semi").dropDuplicates([id_col, text_col]))
+    repeated = rows.join(again, same, "left_semi").withColumn(mark, F.sha2(normalised(F.col(text_col)), 256))
+    return rows.join(again, same, "left_anti").unionByName(repeated.dropDuplicates([id_col, mark]).drop(mark))

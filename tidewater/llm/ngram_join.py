@@ -97,7 +97,16 @@ def _indexed(docs: DataFrame, words: int, similarity: int, kind: str) -> DataFra
     return docs.select("id", "text").mapInArrow(index, f"id {kind}, size long, s1 long, s2 long, opening array<long>")
 
 
-def _meeting(indexed: DataFrame, similarity: int) -> DataFrame:
+def _index_lists(indexed: DataFrame) -> DataFrame:
+    return indexed.select(F.col("row").alias("set"), "size", F.explode("opening").alias("gram"))
+
+
+def _shared(indexed: DataFrame) -> DataFrame:
+    """Indexed n-grams of several sets, with their number and the first of them. Most n-grams have one set."""
+    return _index_lists(indexed).groupBy("gram").agg(F.min("set").alias("first"), F.count("*").alias("n")).filter("n > 1")
+
+
+def _meeting(indexed: DataFrame, shared: DataFrame, similarity: int) -> DataFrame:
     """Where each ``set`` meets others: the ``first`` set of an index list, and in how many lists (``n``).
 
     The opening of a set with s n-grams is longer than needed by (1 - similarity) * s.
@@ -105,10 +114,8 @@ def _meeting(indexed: DataFrame, similarity: int) -> DataFrame:
     here, similarity * (1 - similarity) * s of the most frequent ones, and the
     rarest of those they share stays in both.
     """
-    lists = indexed.select(F.col("row").alias("set"), "size", F.explode("opening").alias("gram"))
-    shared = lists.groupBy("gram").agg(F.min("set").alias("first"), F.count("*").alias("n")).filter("n > 1")
     left_out = F.floor(F.max("size") * similarity * (100 - similarity) / 10000)
-    met = lists.join(shared, "gram").groupBy("set").agg(
+    met = _index_lists(indexed).join(shared, "gram").groupBy("set").agg(
         F.array_sort(F.collect_list(F.struct("n", "gram", "first"))).alias("met"), left_out.cast("int").alias("left_out"))
     rare = met.filter(F.size("met") > F.col("left_out")).select(
         "set", F.explode(F.slice("met", F.lit(1), F.size("met") - F.col("left_out"))["first"]).alias("first"))
@@ -273,8 +280,12 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     sets = stage(
         rows.filter("size > 0").groupBy("s1", "s2", "size").agg(F.min("id").alias("least"), F.min("row").alias("set")),
         "distinct-sets")
-    meeting = stage(_meeting(indexed.join(sets.select(F.col("set").alias("row")), "row", "left_semi"), similarity), "meeting-sets")
+    once = indexed.join(sets.select(F.col("set").alias("row")), "row", "left_semi")
+    # Written on its own, so that the shuffle behind it is gone before the next one.
+    shared = stage(_shared(once), "shared-ngrams")
+    meeting = stage(_meeting(once, shared, similarity), "meeting-sets")
     release(indexed)
+    release(shared)
     families = smallest_reachable(meeting.select(F.col("set").alias("a"), F.col("first").alias("b")))
     # The set that meets others at most of its n-grams leads: it has the fewest of its own.
     members = families.join(sets, families["node"] == sets["set"]).join(
