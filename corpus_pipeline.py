@@ -29,10 +29,14 @@ def first_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    groups = ngram_join.similar_groups(docs, words=5, similarity=80)
-    others = groups.filter("component_id <> doc_id").select(F.col("doc_id").alias("other_id"))
-    return docs.join(others, docs["doc_id"] == others["other_id"], "left_anti")
+    """Keep one document of each group of near copies.
+
+    Rows are told apart by id and text, so a row that shares its id with a near copy stays.
+    """
+    key = F.xxhash64("doc_id", "text")
+    groups = ngram_join.similar_groups(docs.select(key.alias("key"), "text"), "key", words=5, similarity=80)
+    others = groups.filter("component_id <> key").select(F.col("key").alias("other"))
+    return docs.join(others, key == others["other"], "left_anti")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
