@@ -20,3 +20,17 @@ def test_many_small_files_are_one_batch(spark, tmp_path):
     assert sorted(map(tuple, loads)) == [("scans", 1, 120), ("scans_quarantine", 1, 120)]
     assert dest.read("raw", "scans").select("shipment_id").distinct().count() == 120
     assert {r.line_no for r in dest.read("raw", "scans_quarantine").collect()} == {3}
+
+
+def test_latest_scans_merge_once_for_many_files(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for n in range(120):
+        (landing / f"f{n}.jsonl").write_text(
+            f'{{"shipmentId": {n % 7}, "status": "s{n}", "scannedAt": "2025-01-01T00:{n // 60:02}:{n % 60:02}Z"}}\n')
+    dest = Destination(spark, str(tmp_path / "dest"))
+    run_available(spark, str(landing), str(tmp_path / "progress"), dest, "raw", "latest")
+    latest = dest.read("raw", "scans_latest")
+    assert {r.status for r in latest.collect()} == {f"s{n}" for n in range(113, 120)}
+    assert latest.select("_load_id").distinct().count() == 1
+    assert dest.read("raw", "_meta_loads").select("load_id").distinct().count() == 1
