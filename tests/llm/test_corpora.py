@@ -206,6 +206,24 @@ def test_language_model_scores_follow_word_order(spark):
         assert found[400] == pytest.approx(found[402]) == pytest.approx(found[300])
 
 
+def test_mixing_weights_are_fitted_to_every_training_word(spark):
+    # Made-up words; as many of them as there are in a larger corpus.
+    rng = random.Random(3)
+    times = {"".join(rng.choices("abcdefg", k=rng.randint(1, 6))).encode(): rng.choice([1, 2, 900]) for _ in range(800)}
+    words = spark.createDataFrame(sorted(times.items()), "word binary, trained long")
+    counts = lm_scoring._bit_counts(words)
+    fitted = []
+    single = F.explode(F.expr("array_repeat(1L, int(trained))")).alias("trained")
+    for dealt in (words.coalesce(1), words.repartition(7), words.select("word", single)):
+        model = lm_scoring.MixingModel.untrained(counts)
+        before = model.log10(list(times)) @ np.array(list(times.values()))
+        lm_scoring._fit(model, dealt, 10)
+        assert model.log10(list(times)) @ np.array(list(times.values())) > before
+        fitted.append((model.weights, model.map))
+    for weights, table in fitted[1:]:
+        assert np.allclose(weights, fitted[0][0], atol=1e-3) and np.allclose(table, fitted[0][1], atol=1e-3)
+
+
 def test_licenses_and_phrases(docs, rows):
     found = license_scan.scan_licenses(docs).filter(F.col("labels") != "").collect()
     assert {(r["base_labels"], r["labels"], r["n_base"], r["first_word"]) for r in found} == {("mit", "cc-by-nc,mit", 1, 3)}

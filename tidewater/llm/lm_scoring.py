@@ -5,9 +5,10 @@ mark.  The model gives every bit a probability.  Several predictors look up how
 often the bit was 0 or 1 in their own hashed context: the last one, two or
 four bytes, or all bytes of the word so far.  Weights chosen by a gate (the
 place of the bit, and how much two of the contexts have seen) combine them in
-the logistic domain, and an adaptive map corrects what is left.  Weights and
-map are learned online over a sample of training words, each with its own
-occurrence taken out of the counts.
+the logistic domain, and a map corrects what is left.  Weights and map are
+fitted to all training words, as often as each occurs, with its own occurrence
+taken out of the counts.  A pass over the distinct words adds up a few sums per
+gate and cell of the map, so the fit does not depend on how words are dealt out.
 
 This probability is worked out once per distinct word of the corpus, next to
 the word's count, and every occurrence in a text then refers to it: the most
@@ -27,7 +28,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -41,8 +42,10 @@ from tidewater.llm.text_arrays import BASE, Words, mixed, runs
 SLOTS = 1 << 18
 CONTEXTS = 4
 BLOCK = 1 << 13
-#: Number of words, drawn by hash, over which mixing weights are learned, at most about.
-MIXING_WORDS = 100_000
+#: Passes that improve the mixing weights; one more fills the map.
+WEIGHT_PASSES = 2
+#: Weight of a cell's first value in the map against the bits that fall into it.
+MAP_PRIOR = 20.0
 #: Words whose figures are sent to all tasks, at most.
 FREQUENT_WORDS = 500_000
 #: Weight of a word's own probability against the words seen after its predecessor.
@@ -58,8 +61,13 @@ MAP_STEPS = 33
 END = b"\n"
 
 
-def _spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of all words, the hash of each predictor's context there, and each word's number."""
+def _spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The last byte of each beginning of a word, and the hash of each predictor's context there.
+
+    Neighbouring words share their common beginnings, most if the words are
+    sorted.  Two more arrays give, for every byte of all words, the number of
+    the beginning it ends and of its word.
+    """
     coded = [w if w == END else w + b" " for w in words]
     data = np.frombuffer(b"".join(coded), np.uint8)
     lengths = np.fromiter(map(len, coded), np.int64, len(coded))
@@ -78,7 +86,11 @@ def _spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     contexts[3] = sums[:-1] - sums[starts]
     for k in range(CONTEXTS):
         contexts[k] = mixed(contexts[k] + np.uint64((k + 1) * BASE % 2**64))
-    return data, contexts, word
+    order = np.argsort(place, kind="stable")
+    begins = (contexts[3] + data * np.uint64(BASE))[order]
+    new = np.append(True, begins[1:] != begins[:-1])[: len(begins)] | (np.diff(place[order], prepend=-1) > 0)
+    at = order[new]
+    return data[at], contexts[:, at], np.cumsum(new) - 1, word[order]
 
 
 def _bits(data: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -86,14 +98,10 @@ def _bits(data: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[int, np.ndar
     node = np.ones(len(data), np.uint64)
     for place in range(8):
         bit = ((data >> np.uint8(7 - place)) & 1).astype(np.int64)
-        yield place, bit, ((contexts + node * np.uint64(0x9E3779B1)) % np.uint64(SLOTS)).astype(np.int64)
+        yield place, bit, ((contexts + node * np.uint64(0x9E3779B1)) & np.uint64(SLOTS - 1)).view(np.int64)
         node = np.uint64(2) * node + bit.astype(np.uint64)
 
 
-def _stretch(p: np.ndarray) -> np.ndarray:
-    return np.log(p / (1 - p))
-
-
 def _squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -12, 12)))
 
@@ -105,53 +113,77 @@ class MixingModel:
     counts: np.ndarray
     weights: np.ndarray
     map: np.ndarray
+    _known: dict = field(default_factory=dict, repr=False)
 
     @classmethod
     def untrained(cls, counts: np.ndarray) -> MixingModel:
         steps = _squash(np.linspace(-8, 8, MAP_STEPS))
         return cls(counts, np.full((8 * LEVELS * LEVELS, CONTEXTS), 0.3), np.tile(steps, (8 * LEVELS, 1)))
 
+    def _tables(self, own: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Each slot's input, and how much the two longest contexts have seen there.
+
+        With ``own``, once without an occurrence of 0, then once without one of 1.
+        """
+        if own not in self._known:
+            zeros, ones = self.counts[:, 0], self.counts[:, 1]
+            if own:
+                zeros = np.concatenate([np.maximum(zeros - 1, 0), zeros], axis=1)
+                ones = np.concatenate([ones, np.maximum(ones - 1, 0)], axis=1)
+            seen = zeros[2:] + ones[2:]
+            levels = (seen > 0).astype(np.int8) + (seen > 3) + (seen > 30)
+            self._known[own] = np.log((ones + np.float32(0.05)) / (zeros + np.float32(0.05))), levels
+        return self._known[own]
+
     def _mix(self, place: int, slots: np.ndarray, own: np.ndarray | None = None) -> tuple:
-        """own: bits whose own occurrence is taken out of the counts."""
-        inputs, levels = np.empty(slots.shape), []
-        for k in range(CONTEXTS):
-            zeros, ones = self.counts[k, 0, slots[k]], self.counts[k, 1, slots[k]]
-            if own is not None:
-                zeros, ones = np.maximum(zeros - (own == 0), 0), np.maximum(ones - own, 0)
-            inputs[k] = np.log((ones + 0.05) / (zeros + 0.05))
-            if k >= 2:
-                seen = zeros + ones
-                levels.append((seen > 0).astype(np.int64) + (seen > 3) + (seen > 30))
-        gate = (place * LEVELS + levels[0]) * LEVELS + levels[1]
-        mixed_ = np.clip((self.weights[gate].T * inputs).sum(0), -11, 11)
-        step = np.clip(np.rint((mixed_ + 8) * 2), 0, MAP_STEPS - 1).astype(np.int64)
-        row = place * LEVELS + levels[1]
-        p = np.clip((_squash(mixed_) + self.map[row, step]) / 2, 1e-5, 1 - 1e-5)
-        return p, inputs, gate, mixed_, row, step
-
-    def learn(self, words: list[bytes], rate: float = 0.02, batch: int = 500) -> None:
-        """Go through the words once, correcting weights and map after each small batch."""
-        for at in range(0, len(words), batch):
-            data, contexts, _ = _spelled(words[at : at + batch])
-            for place, bit, slots in _bits(data, contexts):
-                _, inputs, gate, x, row, step = self._mix(place, slots, bit)
-                error = bit - _squash(x)
-                times = np.maximum(np.bincount(gate, minlength=len(self.weights)), 1)
-                for k in range(CONTEXTS):
-                    self.weights[:, k] += rate * np.bincount(gate, error * inputs[k], len(self.weights)) / np.sqrt(times)
-                cell, size = row * MAP_STEPS + step, self.map.size
-                n = np.bincount(cell, minlength=size)
-                seen = np.bincount(cell, bit, size) / np.maximum(n, 1)
-                self.map += (np.minimum(n / (n + 200), 1) * (seen - self.map.ravel())).reshape(self.map.shape)
+        """Inputs, mixed value, gate and cell of the map. ``own``: bits whose own occurrence is taken out of the counts."""
+        table, seen = self._tables(own is not None)
+        slots = slots if own is None else slots + own * SLOTS
+        inputs = [table[k].take(slots[k]) for k in range(CONTEXTS)]
+        far = seen[1].take(slots[3])
+        gate = seen[0].take(slots[2]) * np.int8(LEVELS) + far
+        weights = self.weights[place * LEVELS**2 : (place + 1) * LEVELS**2].astype(np.float32)
+        x = np.clip(sum(weights[:, k].take(gate) * inputs[k] for k in range(CONTEXTS)), -11, 11)
+        step = np.clip(np.rint((x + 8) * 2), 0, MAP_STEPS - 1).astype(np.int64)
+        return inputs, x, gate, (far.astype(np.int64) + place * LEVELS) * MAP_STEPS + step
+
+    def sums(self, words: list[bytes], times: np.ndarray, last: bool) -> np.ndarray:
+        """What ``learn`` needs of words that occur ``times``, in one array: sums per gate or, the last time, per cell."""
+        data, contexts, of, word = _spelled(words)
+        times = np.bincount(of, np.asarray(times, float)[word], len(data))
+        slopes, cells = np.zeros((len(self.weights), CONTEXTS, CONTEXTS + 1)), np.zeros((2, self.map.size))
+        for place, bit, slots in _bits(data, contexts):
+            inputs, x, gate, cell = self._mix(place, slots, bit)
+            if last:
+                cells += [np.bincount(cell, w, self.map.size) for w in (times, times * bit)]
+                continue
+            p = _squash(x)
+            error, curve = times * (bit - p), times * p * (1 - p)
+            for number in range(LEVELS**2):
+                at = np.flatnonzero(gate == number)
+                if len(at):
+                    rows = np.stack([i.take(at) for i in inputs]).astype(float)
+                    slopes[place * LEVELS**2 + number] += rows @ np.vstack([rows * curve.take(at), error.take(at)]).T
+        return (cells if last else slopes).ravel()
+
+    def learn(self, sums: np.ndarray, last: bool) -> None:
+        """Improve the weights by one Newton step or, the last time, fill the map."""
+        if last:
+            seen, ones = sums.reshape(2, -1)
+            self.map = ((ones + MAP_PRIOR * self.map.ravel()) / (seen + MAP_PRIOR)).reshape(self.map.shape)
+            return
+        slopes = sums.reshape(-1, CONTEXTS, CONTEXTS + 1)
+        self.weights = self.weights + np.linalg.solve(slopes[..., :-1] + np.eye(CONTEXTS), slopes[..., -1:])[..., 0]
 
     def log10(self, words: list[bytes]) -> np.ndarray:
         """Log10 of each word's probability."""
-        data, contexts, word = _spelled(words)
+        data, contexts, of, word = _spelled(words)
         total = np.zeros(len(data))
         for place, bit, slots in _bits(data, contexts):
-            p = self._mix(place, slots)[0]
+            _, x, _, cell = self._mix(place, slots)
+            p = np.clip((_squash(x) + self.map.ravel().take(cell)) / 2, 1e-5, 1 - 1e-5)
             total += np.log10(np.where(bit == 1, p, 1 - p))
-        return np.bincount(word, total, len(words))
+        return np.bincount(word, total[of], len(words))
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
@@ -160,7 +192,7 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             training = batch.column(1).to_numpy(zero_copy_only=False)
-            for run in runs(batch.column(0), 8 << 20):
+            for run in runs(batch.column(0)):
                 words = run.words()
                 _, at, back, used = np.unique(words.hashes(), return_index=True, return_inverse=True, return_counts=True)
                 trained = np.bincount(back, training[run.first : run.last][words.texts()], len(at))
@@ -180,8 +212,8 @@ def _bit_counts(words: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(CONTEXTS * 2 * SLOTS, np.float32)
         for batch in batches:
-            data, contexts, word = _spelled(batch.column(0).to_pylist())
-            times = batch.column(1).to_numpy().astype(np.float32)[word]
+            data, contexts, of, word = _spelled(batch.column(0).to_pylist())
+            times = np.bincount(of, batch.column(1).to_numpy()[word], len(data)).astype(np.float32)
             for _, bit, slots in _bits(data, contexts):
                 for k in range(CONTEXTS):
                     np.add.at(table, (2 * k + bit) * SLOTS + slots[k], times)
@@ -204,14 +236,26 @@ def _bit_counts(words: DataFrame) -> np.ndarray:
     return table.reshape(CONTEXTS, 2, SLOTS)
 
 
-def _mixing_sample(words: DataFrame, tokens: int, size: int) -> list[bytes]:
-    """Words drawn about as often as they occur in training texts, in a fixed random order."""
-    share = min(1.0, size / max(tokens, 1))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit("mixing"), "word"), 11) * F.lit(2.0**-53)
-    times = F.floor(F.col("trained") * share + draw).cast("int")
-    drawn = words.select("word", times.alias("times")).filter("times > 0").orderBy("word").toPandas()
-    sample = np.repeat(drawn["word"].to_numpy(object), drawn["times"])
-    return [bytes(w) for w in np.random.default_rng(7).permutation(sample)]
+def _fit(model: MixingModel, words: DataFrame, ends: int) -> None:
+    """Fit weights and map to all training words and ``ends`` end marks. Each pass returns a fixed number of sums."""
+    counts = words.sparkSession.sparkContext.broadcast(model.counts)
+    for number in range(WEIGHT_PASSES + 1):
+        state, last = (model.weights, model.map), number == WEIGHT_PASSES
+
+        def add(batches: Iterator[pa.RecordBatch], state=state, last=last) -> Iterator[pa.RecordBatch]:
+            present, total = MixingModel(counts.value, *state), 0
+            for batch in batches:
+                total = total + present.sums(batch.column(0).to_pylist(), batch.column(1).to_numpy(), last)
+            if np.ndim(total):
+                at = np.flatnonzero(total)
+                yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["place", "value"])
+
+        sums = model.sums([END], np.array([ends]), last)
+        found = words.select("word", "trained").mapInArrow(add, "place long, value double").groupBy("place").agg(
+            F.sum("value").alias("value")).toPandas()
+        sums[found["place"].to_numpy(np.int64)] += found["value"].to_numpy(float)
+        model.learn(sums, last)
+    counts.unpersist()
 
 
 def _pairs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -236,7 +280,7 @@ def _common_pairs(texts: DataFrame, common: np.ndarray, model: np.ndarray) -> tu
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in runs(batch.column(0), 8 << 20):
+            for run in runs(batch.column(0)):
                 codes, pairs, _ = _pairs(run.words())
                 both, at = _both_in(common, codes)
                 found, first, times = np.unique(pairs[both], return_index=True, return_counts=True)
@@ -315,18 +359,18 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                         F.coalesce(held_out, F.lit(False)).alias("held_out"),
                         F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("text_hash"))
-    counted = stage(_word_counts(texts.select("text", (~F.col("held_out")).alias("training"))), "word-counts")
+    counted = stage(_word_counts(texts.select("text", (~F.col("held_out")).alias("training"))).sortWithinPartitions("word"), "word-counts")
     ends = texts.filter("not held_out").count()
     words, distinct = counted.filter("trained > 0").agg(F.sum("trained"), F.count("*")).first()
     tokens, distinct = (words or 0) + ends, distinct + (ends > 0)
     training = counted.filter("trained > 0")
     counts = _bit_counts(training)
-    data, contexts, _ = _spelled([END])
+    data, contexts, *_ = _spelled([END])
     for _, bit, slots in _bits(data, contexts):
         for k in range(CONTEXTS):
             counts[k, int(bit[0]), slots[k][0]] += ends
     model = MixingModel.untrained(counts)
-    model.learn(_mixing_sample(training, tokens, MIXING_WORDS))
+    _fit(model, training, ends)
     sent = docs.sparkSession.sparkContext.broadcast((model.counts, model.weights, model.map))
 
     def figures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
