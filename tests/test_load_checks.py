@@ -99,3 +99,8 @@ def test_due_definitions_run_whatever_becomes_of_the_others(spark, tmp_path):
     assert sorted(r.pipeline_id for r in told if r.status != "running") == ["all", "lost", "merged", "skipped", "wrong"]
     merged = Destination(spark, f"{tmp_path}/lake/merged").read("raw", "orders")
     assert sorted((r.id, r["at"]) for r in merged.collect()) == [(0, 2), (1, 1)]
+
+
+def test_completeness_reads_the_records_once(spark, small_dir):
+    plan = load_checks.load_completeness(spark, small_dir)._jdf.queryExecution().toString()
+    assert "parse_json" not in plan and "parseJson" not in plan
