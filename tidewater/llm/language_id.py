@@ -29,6 +29,8 @@ TRAINING_DOCS = 1500
 #: One in so many of them is set aside for calibration.
 SET_ASIDE = 5
 ALPHABET = 200
+#: Bytes of text worked on at once; each takes some 100 bytes of memory meanwhile.
+RUN_BYTES = 1 << 20
 NO_LANGUAGE = "und"
 
 _is_letter = np.full(0x110000, -1, np.int8)
@@ -52,23 +54,18 @@ def letters(run: Run) -> tuple[np.ndarray, np.ndarray]:
     return codes[kept], np.concatenate([[0], np.cumsum(kept)])[first]
 
 
-def grams(codes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """For each character, itself and the ORDER - 1 before it in its text (0 before the first)."""
-    place = np.arange(len(codes)) - np.repeat(first[:-1], np.diff(first))
-    out = np.zeros((ORDER, len(codes)), np.int64)
-    for lag in range(ORDER):
-        out[lag, lag:] = np.where(place[lag:] >= lag, codes[: len(codes) - lag], 0)
-    return out
-
-
 def distinct_grams(codes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct columns of ``grams``, and for each character the number of its column."""
-    all_grams = grams(codes, first)
+    """Distinct n-grams, and for each character the number of the one it ends.
+
+    An n-gram is a column: a character and the ORDER - 1 before it in its text (0 before the first).
+    """
+    place = np.arange(len(codes), dtype=np.int32) - np.repeat(first[:-1], np.diff(first)).astype(np.int32)
     key = np.zeros(len(codes), np.uint64)
-    for row in all_grams:
-        key = key * np.uint64(BASE) + row.astype(np.uint64)
+    for lag in range(ORDER):
+        key *= np.uint64(BASE)
+        key[lag:] += np.where(place[lag:] >= lag, codes[: len(codes) - lag], 0).astype(np.uint64)
     _, at, back = np.unique(mixed(key), return_index=True, return_inverse=True)
-    return all_grams[:, at], back
+    return np.stack([np.where(place[at] >= lag, codes[at - lag], 0) for lag in range(ORDER)]), back
 
 
 def _key(chars: np.ndarray) -> np.ndarray:
@@ -206,7 +203,7 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
             langs = batch.column(0).dictionary_encode()
             for k, lang in enumerate(langs.dictionary.to_pylist()):
                 own = batch.column(1).filter(pc.equal(langs.indices, k))
-                for run in runs(own):
+                for run in runs(own, RUN_BYTES):
                     codes, first = letters(run)
                     if len(codes):
                         chars, back = distinct_grams(codes, first)
@@ -233,7 +230,7 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
 def _scored(docs: DataFrame, models: LanguageModels, id_col: str, kind: str) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in runs(batch.column(1)):
+            for run in runs(batch.column(1), RUN_BYTES):
                 entropy, n = models.entropies(run)
                 best = entropy.argmin(1)
                 shares = models.shares(entropy, n)[np.arange(len(best)), best]
@@ -273,7 +270,7 @@ def keep_known(docs: DataFrame, models: LanguageModels | None, text_col: str = "
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in runs(batch.column(position)):
+            for run in runs(batch.column(position), RUN_BYTES):
                 entropy, n = models.entropies(run)
                 accepted = (n > 0) & models.accepts(entropy, n, entropy.argmin(1))
                 yield batch.slice(run.first, run.last - run.first).filter(pa.array(accepted))
