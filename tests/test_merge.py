@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewater.jobs import accounts
 from tidewater.operators import merge as merges
+from tidewater.operators.incremental import latest_per_key
 
 
 def _h(row) -> tuple:
@@ -99,3 +100,12 @@ def test_large_groups_of_copies_get_distinct_repeatable_ids(spark):
     again = add_lineage(rows, "L9").select("_row_id").collect()
     assert len({r[0] for r in first}) == 9000
     assert {r[0] for r in first} == {r[0] for r in again}
+
+
+def test_a_merge_shuffles_its_deduplicated_batch_once(spark):
+    target = spark.range(50).withColumn("v", F.lit(1))
+    batch = latest_per_key(spark.range(90).select((F.col("id") % 40 + 30).alias("id"), F.col("id").cast("int").alias("v")), ["id"], ["v"])
+    merged = merges.merge_upsert(target, batch, ["id"])
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert merged.count() == 70
