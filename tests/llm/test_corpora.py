@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -224,6 +225,19 @@ def test_mixing_weights_are_fitted_to_every_training_word(spark):
         assert np.allclose(weights, fitted[0][0], atol=1e-3) and np.allclose(table, fitted[0][1], atol=1e-3)
 
 
+def test_frequent_words_are_gathered_in_little_memory(spark):
+    # Made-up hashes and figures of words.
+    known = spark.range(200_000).select(F.xxhash64("id").alias("hash"), F.col("id").alias("trained"), (-F.col("id") / 7).alias("model"))
+    tracemalloc.start()
+    try:
+        hashes, trained, model = lm_scoring._figures_by_hash(known)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (np.diff(hashes) > 0).all() and np.array_equal(np.sort(trained), np.arange(200_000)) and np.allclose(model, -trained / 7)
+    assert peak < 15e6, f"{peak / 1e6:.0f} MB"
+
+
 def test_licenses_and_phrases(docs, rows):
     found = license_scan.scan_licenses(docs).filter(F.col("labels") != "").collect()
     assert {(r["base_labels"], r["labels"], r["n_base"], r["first_word"]) for r in found} == {("mit", "cc-by-nc,mit", 1, 3)}

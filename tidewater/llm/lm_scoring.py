@@ -31,7 +31,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -252,8 +251,8 @@ def _fit(model: MixingModel, words: DataFrame, ends: int) -> None:
 
         sums = model.sums([END], np.array([ends]), last)
         found = words.select("word", "trained").mapInArrow(add, "place long, value double").groupBy("place").agg(
-            F.sum("value").alias("value")).toPandas()
-        sums[found["place"].to_numpy(np.int64)] += found["value"].to_numpy(float)
+            F.sum("value").alias("value")).toArrow()
+        sums[found["place"].to_numpy()] += found["value"].to_numpy()
         model.learn(sums, last)
     counts.unpersist()
 
@@ -288,10 +287,10 @@ def _common_pairs(texts: DataFrame, common: np.ndarray, model: np.ndarray) -> tu
                     [pa.array(found.view(np.int64)), pa.array(at[both][first]), pa.array(times)], ["pair", "word", "times"])
 
     table = texts.filter("not held_out").select("text").mapInArrow(count, "pair long, word long, times long").groupBy(
-        "pair").agg(F.first("word").alias("word"), F.sum("times").alias("times")).toPandas()
-    pairs = table["pair"].to_numpy(np.int64).view(np.uint64)
+        "pair").agg(F.first("word").alias("word"), F.sum("times").alias("times")).toArrow()
+    pairs = table["pair"].to_numpy().view(np.uint64)
     order = np.argsort(pairs)
-    return pairs[order], _gain(table["times"].to_numpy(np.float64), model[table["word"].to_numpy(np.int64)])[order]
+    return pairs[order], _gain(table["times"].to_numpy(), model[table["word"].to_numpy()])[order]
 
 
 def _pair_gains(texts: DataFrame, parts: int, common: np.ndarray, model, frequent) -> DataFrame:
@@ -346,6 +345,12 @@ def _pair_gains(texts: DataFrame, parts: int, common: np.ndarray, model, frequen
     return gains.join(copies, "text_hash").select("text_hash", (F.col("gain") / F.col("copies")).alias("gain"))
 
 
+def _figures_by_hash(known: DataFrame) -> tuple[np.ndarray, ...]:
+    """Hashes, training counts and log10 probabilities of words, gathered as plain arrays: as rows they would take many times the memory."""
+    table = known.select("hash", F.col("trained").cast("double"), "model").toArrow().sort_by("hash")
+    return tuple(table[c].to_numpy() for c in table.column_names)
+
+
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
                 frequent_words: int = FREQUENT_WORDS) -> DataFrame:
     """Score each whole text by a model learned from all texts outside ``held_out``.
@@ -393,18 +398,16 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
             break
         least = row["least"]
     often = F.col("used") >= least if least < math.inf else F.lit(False)
-    table: pd.DataFrame = known.filter(often).select(
-        "hash", F.col("trained").cast("double"), "model").toPandas().sort_values("hash")
-    frequent = docs.sparkSession.sparkContext.broadcast(tuple(table[c].to_numpy() for c in ("hash", "trained", "model")))
+    frequent = docs.sparkSession.sparkContext.broadcast(_figures_by_hash(known.filter(often)))
     end_model = float(model.log10([END])[0])
     scale = math.log10(tokens + distinct + 1)
     used = known.agg(F.sum("used")).first()[0] or 0
-    top = known.filter(F.col("used") > used * COMMON).select("hash", "model").toPandas()
-    common = np.append(top["hash"].to_numpy(np.int64).view(np.uint64), BOUNDARY)
+    top = known.filter(F.col("used") > used * COMMON).select("hash", "model").toArrow()
+    common = np.append(top["hash"].to_numpy().view(np.uint64), BOUNDARY)
     order = np.argsort(common)
     common = common[order]
     common_pairs = docs.sparkSession.sparkContext.broadcast(
-        _common_pairs(texts, common, np.append(top["model"].to_numpy(np.float64), end_model)[order]))
+        _common_pairs(texts, common, np.append(top["model"].to_numpy(), end_model)[order]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, trained, by_model = frequent.value
