@@ -222,3 +222,34 @@ def test_rest_definition_load_counts_match_the_pages(spark, tables_dir):
     want = {k: v for k, v in want.items() if v or k in ("tickets", "contacts", "agents")}
     got = {r["table_name"]: r["rows"] for r in loads.rest_api_load(spark, tables_dir).collect()}
     assert {k: v for k, v in got.items() if v or k in want} == want
+
+
+def test_an_api_is_read_once_however_many_steps_need_its_records(spark, tmp_path):
+    from tidewater.plans.run import rest_table_loads
+    from tidewater.plans.spec import LoadSpec
+
+    # Made-up records for the test.
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def fetched(n):
+        read.add(1)
+        return json.dumps({"id": n % 30, "at": f"2025-01-01T00:00:{n:02d}Z", "tags": ["a", "b"]})
+
+    records = spark.range(40).select(
+        F.col("id").alias("response_id"), F.lit(0).alias("idx"), F.timestamp_seconds("id").alias("fetched_at"), fetched("id").alias("record"))
+    for number, disposition in enumerate(("append", "merge"), 1):
+        spec = LoadSpec("s", "s", "rest_api", {"base_url": "x", "resources": [
+            {"name": "items", "endpoint": "items", "primary_key": "id", "incremental": {"cursor_path": "at"}}]}, {}, "raw", disposition)
+        dest = Destination(spark, str(tmp_path / disposition))
+        report = load_tables(dest, "raw", "L1", rest_table_loads(spec, lambda p, bound=None: records))
+        kept = 40 if disposition == "append" else 30
+        assert report.tables == {"items": kept, "items__tags": 2 * kept}, report.error_message
+        assert read.value == 40 * number
+
+
+def test_row_ids_are_stored_in_half_their_length(spark, tmp_path):
+    dest = Destination(spark, str(tmp_path))
+    dest.write(spark.range(20_000), "raw", "numbers", "append", "L1")
+    size = sum(p.stat().st_size for p in tmp_path.rglob("numbers/**/*.parquet"))
+    assert size < 20_000 * 50
