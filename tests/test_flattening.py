@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.functions.json_paths import walk
 from tidewater.operators import normalize
 
 # Records made up for this test.
@@ -35,3 +36,12 @@ def test_arrays_keep_their_elements_in_each_spelling_of_their_key(records, shape
     assert sorted((r["id"], r["_list_idx"], r["value"]) for r in children["items__tags"].collect()) == [
         (0, 0, "a"), (1, 0, "b"), (1, 1, "c")]
     assert sorted((r["id"], r["value"]) for r in children["items__parts"].collect()) == [(0, 1), (1, 2)]
+
+
+def test_a_walk_opens_each_object_once(spark, capsys):
+    records = spark.createDataFrame([('{"a": {"b": 1}, "c": [2]}',)], "record string").select(F.parse_json("record").alias("v"))
+    nodes = walk(records, "v", 2).select("segs")
+    assert sorted(r["segs"] for r in nodes.collect()) == [["a"], ["a", "b"], ["c"], ["c", "[]"]]
+    capsys.readouterr()
+    nodes.explain()
+    assert capsys.readouterr().out.count("map_entries(") == 2
