@@ -1,4 +1,4 @@
-"""Memory that language identification takes for a batch of texts."""
+"""Memory that language identification and the search for near copies take for a batch of texts."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from tidewater.llm import language_id
+from tidewater.llm import language_id, ngram_join
 from tidewater.llm.text_arrays import runs
 
 
@@ -36,3 +36,17 @@ def test_memory_stays_small_for_a_large_batch():
         tracemalloc.stop()
     assert kept == len(texts)
     assert peak < 130e6, f"{peak / 1e6:.0f} MB"
+
+
+def test_word_ngrams_of_a_large_batch_take_little_memory():
+    rng = random.Random(1)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(3000)]
+    texts = pa.array([" ".join(rng.choices(words, k=300)) for _ in range(4000)])
+    tracemalloc.start()
+    try:
+        found = sum(len(ngram_join.shingles(run, 5)[0]) for run in runs(texts))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == 4000 * 296
+    assert peak < 60e6, f"{peak / 1e6:.0f} MB"

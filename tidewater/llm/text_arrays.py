@@ -1,6 +1,6 @@
 """Words of whole Arrow text columns as numpy arrays.
 
-The texts of a batch are handled in runs of a few megabytes.  Each run is one
+The texts of a batch are handled in runs of bounded size.  Each run is one
 byte array; a table of 256 entries says which bytes belong to words, and the
 hash of every word comes from a running sum of byte codes times powers of an
 odd base, so no Python object is made per word.
@@ -14,7 +14,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-RUN_BYTES = 2 << 20
+#: Bytes of text worked on at once; each takes some 100 bytes of memory meanwhile.
+RUN_BYTES = 1 << 19
 BASE = 0x9E3779B97F4A7C15
 
 NOT_SPACE = np.ones(256, bool)
@@ -93,7 +94,9 @@ class Words:
     def hashes(self) -> np.ndarray:
         powers, inverse = _powers_to(len(self.data) + 1)
         sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(BYTE_CODES[self.data] * powers[: len(self.data)], out=sums[1:])
+        np.take(BYTE_CODES, self.data, out=sums[1:])
+        sums[1:] *= powers[: len(self.data)]
+        np.cumsum(sums, out=sums)
         return mixed((sums[self.ends] - sums[self.starts]) * inverse[self.starts])
 
     def string(self, k: int) -> str:
