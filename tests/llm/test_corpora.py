@@ -11,6 +11,7 @@ import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -238,6 +239,33 @@ def test_frequent_words_are_gathered_in_little_memory(spark):
     assert peak < 15e6, f"{peak / 1e6:.0f} MB"
 
 
+def test_pairs_of_many_texts_go_back_in_one_row():
+    pairs, texts = np.array([7, 7, 8, 7], np.uint64), np.array([0, 0, 300, 9], np.uint16)
+    block = pa.RecordBatch.from_pydict({
+        "run": [5], "pairs": [pairs.tobytes()], "figures": [np.full(4, -2, np.float32).tobytes()], "texts": [texts.tobytes()],
+        "training": [3], "keys": [np.arange(400).tobytes()]})
+    sent = list(lm_scoring._weigh(iter([block, block])))
+    assert sum(b.num_rows for b in sent) == 2
+    found = pa.Table.from_batches(lm_scoring._add_up(iter(sent))).to_pandas().set_index("text_hash")["gain"]
+    # In training texts pair 7 occurs four times and pair 8 twice.
+    often, twice = (math.log10(1 + n / lm_scoring.PRIOR * 100) for n in (4, 2))
+    assert found[[0, 9, 300]].tolist() == pytest.approx([4 * often, 2 * often, 2 * twice]) and len(found) == 400
+
+
+def test_words_are_spelled_in_little_memory():
+    model = lm_scoring.MixingModel.untrained(np.ones((lm_scoring.CONTEXTS, 2, lm_scoring.SLOTS), np.float32))
+    words = [b"%08d" % k for k in range(100_000)]
+    expected = model.log10(words[-5:])
+    tracemalloc.start()
+    try:
+        found = model.log10(words)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found[-5:] == pytest.approx(expected)
+    assert peak < 60e6, f"{peak / 1e6:.0f} MB"
+
+
 def test_licenses_and_phrases(docs, rows):
     found = license_scan.scan_licenses(docs).filter(F.col("labels") != "").collect()
     assert {(r["base_labels"], r["labels"], r["n_base"], r["first_word"]) for r in found} == {("mit", "cc-by-nc,mit", 1, 3)}

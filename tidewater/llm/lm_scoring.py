@@ -20,8 +20,9 @@ occurrences, to which the counts of the word pair in training texts are added:
 ``(pairs + PRIOR * p) / (predecessors + PRIOR)``.  The logarithm is a sum of the
 word's own figure, one of its predecessor, and a gain that only pairs seen in
 training have.  Pairs are dealt out by hash, many in one row, and each part
-counts its pairs and adds up the gains of every text.  Pairs of two very common
-words are counted beforehand instead, so that no part grows with one pair.
+counts its pairs.  The gains go back the same way, many in one row, to be added
+up for every text.  Pairs of two very common words are counted beforehand
+instead, so that no part grows with one pair.
 """
 
 from __future__ import annotations
@@ -32,10 +33,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.staging import stage
+from tidewater.llm.staging import lean, release, stage
 from tidewater.llm.text_arrays import BASE, Words, mixed, runs
 
 SLOTS = 1 << 18
@@ -53,6 +56,12 @@ PRIOR = 500.0
 COMMON = 1 / 1000
 #: Pairs that one part counts, about.
 PART_PAIRS = 1_000_000
+#: Bytes of text whose pairs are dealt out together. Less would make more and smaller rows.
+RUN_BYTES = 2 << 20
+#: Texts whose pairs are dealt out together, at most: their numbers take two bytes.
+RUN_TEXTS = 1 << 16
+#: Words spelled out at once, as every byte of them takes some 200 bytes of memory.
+SPELLED_WORDS = 10_000
 #: Stands for the end of a text and, as a predecessor, for its beginning.
 BOUNDARY = np.uint64(BASE)
 LEVELS = 4
@@ -176,6 +185,8 @@ class MixingModel:
 
     def log10(self, words: list[bytes]) -> np.ndarray:
         """Log10 of each word's probability."""
+        if len(words) > SPELLED_WORDS:
+            return np.concatenate([self.log10(words[k : k + SPELLED_WORDS]) for k in range(0, len(words), SPELLED_WORDS)])
         data, contexts, of, word = _spelled(words)
         total = np.zeros(len(data))
         for place, bit, slots in _bits(data, contexts):
@@ -191,7 +202,7 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             training = batch.column(1).to_numpy(zero_copy_only=False)
-            for run in runs(batch.column(0)):
+            for run in runs(batch.column(0), RUN_BYTES):
                 words = run.words()
                 _, at, back, used = np.unique(words.hashes(), return_index=True, return_inverse=True, return_counts=True)
                 trained = np.bincount(back, training[run.first : run.last][words.texts()], len(at))
@@ -279,20 +290,52 @@ def _common_pairs(texts: DataFrame, common: np.ndarray, model: np.ndarray) -> tu
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in runs(batch.column(0)):
+            for run in runs(batch.column(0), RUN_BYTES):
                 codes, pairs, _ = _pairs(run.words())
                 both, at = _both_in(common, codes)
                 found, first, times = np.unique(pairs[both], return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found.view(np.int64)), pa.array(at[both][first]), pa.array(times)], ["pair", "word", "times"])
 
-    table = texts.filter("not held_out").select("text").mapInArrow(count, "pair long, word long, times long").groupBy(
-        "pair").agg(F.first("word").alias("word"), F.sum("times").alias("times")).toArrow()
+    counted = texts.filter("not held_out").select("text").mapInArrow(count, "pair long, word long, times long").groupBy(
+        "pair").agg(F.first("word").alias("word"), F.sum("times").alias("times"))
+    with lean(texts.sparkSession):
+        table = counted.toArrow()
     pairs = table["pair"].to_numpy().view(np.uint64)
     order = np.argsort(pairs)
     return pairs[order], _gain(table["times"].to_numpy(), model[table["word"].to_numpy()])[order]
 
 
+def _weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the pairs of a part. Each row that came in goes back as one, with the gains of its texts."""
+    blocks = pa.Table.from_batches(batches)
+    pairs, figures, texts = (
+        np.frombuffer(b"".join(blocks[name].to_pylist()), kind)
+        for name, kind in (("pairs", np.uint64), ("figures", np.float32), ("texts", np.uint16)))
+    sizes, training = pc.binary_length(blocks["pairs"]).to_numpy() // 8, blocks["training"].to_numpy()
+    starts = np.cumsum(sizes) - sizes
+    learned = np.arange(len(pairs)) < np.repeat(starts + training, sizes)
+    _, back = np.unique(pairs, return_inverse=True)
+    gains = _gain(np.bincount(back, learned)[back], figures)
+    new = np.append(True, texts[1:] != texts[:-1])
+    new[starts] = True
+    new = np.flatnonzero(new)
+    bounds = np.append(np.searchsorted(new, starts), len(new)).tolist()
+    columns = [texts[new], np.add.reduceat(gains, new).astype(np.float32)]
+    yield pa.RecordBatch.from_arrays(
+        [blocks["run"].combine_chunks(), *[pa.array([c[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
+                                           for c in columns], blocks["keys"].combine_chunks()],
+        ["run", "texts", "gains", "keys"])
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the gains that all parts sent back for the texts of a run."""
+    blocks = pa.Table.from_batches(batches)
+    keys = np.frombuffer(blocks["keys"].drop_null()[0].as_buffer(), np.int64)
+    texts, gains = (np.frombuffer(b"".join(blocks[name].to_pylist()), kind) for name, kind in (("texts", np.uint16), ("gains", np.float32)))
+    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.bincount(texts, gains, len(keys)))], ["text_hash", "gain"])
+
+
 def _pair_gains(texts: DataFrame, parts: int, common: np.ndarray, model, frequent) -> DataFrame:
     """``text_hash`` and ``gain``: what all other pairs add to each text, on average over its copies."""
 
@@ -300,9 +343,10 @@ def _pair_gains(texts: DataFrame, parts: int, common: np.ndarray, model, frequen
         hashes, _, by_model = frequent.value
         mixing = MixingModel(*model.value)
         end = mixing.log10([END])[0]
-        for batch in batches:
+        number = TaskContext.get().partitionId() << 33
+        for batch in (b.slice(k, RUN_TEXTS) for b in batches for k in range(0, b.num_rows, RUN_TEXTS)):
             keys, training = (batch.column(k).to_numpy(zero_copy_only=False) for k in (1, 2))
-            for run in runs(batch.column(0)):
+            for run in runs(batch.column(0), RUN_BYTES):
                 words = run.words()
                 own = words.hashes().view(np.int64)
                 at = np.minimum(np.searchsorted(hashes, own), max(len(hashes) - 1, 0))
@@ -317,31 +361,28 @@ def _pair_gains(texts: DataFrame, parts: int, common: np.ndarray, model, frequen
                 figure = np.insert(figure, words.first[1:], end).astype(np.float32)
                 codes, pairs, text = _pairs(words)
                 rest = np.flatnonzero(~_both_in(common, codes)[0])
-                part = (pairs[rest] % np.uint64(parts)).astype(np.int64)
-                order = np.argsort(part, kind="stable")
+                if not len(rest):
+                    continue
+                # Within a part, the pairs of training texts come first.
+                part = pairs[rest] % np.uint64(parts) * np.uint64(2) + ~training[run.first : run.last][text[rest]]
+                order = np.argsort(part.astype(np.min_scalar_type(2 * parts)), kind="stable")
                 rest, part = rest[order], part[order]
-                bounds = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
-                text = text[rest] + run.first
-                columns = [pairs[rest], figure[rest], keys[text], training[text]]
-                blocks = [[c[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)] for c in columns]
+                bounds = np.flatnonzero(np.diff(part >> np.uint64(1), prepend=np.uint64(parts), append=np.uint64(parts)))
+                learned = np.concatenate([[0], np.cumsum(part % np.uint64(2) == 0)])[bounds]
+                blocks = [[c[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                          for c in (pairs[rest], figure[rest], text[rest].astype(np.uint16))]
+                number += 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(part[bounds[:-1]]), *[pa.array(b, pa.binary()) for b in blocks]],
-                    ["part", "pairs", "figures", "texts", "training"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = [b for b in batches if b.num_rows]
-        pairs, figures, keys, training = (
-            np.frombuffer(b"".join(x for b in blocks for x in b.column(name).to_pylist()), kind)
-            for name, kind in (("pairs", np.uint64), ("figures", np.float32), ("texts", np.int64), ("training", bool)))
-        _, back = np.unique(pairs, return_inverse=True)
-        gains = _gain(np.bincount(back, training)[back], figures)
-        found, of = np.unique(keys, return_inverse=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.bincount(of, gains).astype(float))], ["text_hash", "gain"])
+                    [pa.array((part[bounds[:-1]] >> np.uint64(1)).astype(np.int64)), pa.array([number] * (len(bounds) - 1)),
+                     *[pa.array(b, pa.binary()) for b in blocks], pa.array(np.diff(learned)),
+                     pa.array([keys[run.first : run.last].tobytes()] + [None] * (len(bounds) - 2), pa.binary())],
+                    ["part", "run", "pairs", "figures", "texts", "training", "keys"])
 
     copies = texts.groupBy("text_hash").agg(F.count("*").alias("copies"))
     gains = texts.select("text", "text_hash", (~F.col("held_out")).alias("training")).mapInArrow(
-        deal, "part long, pairs binary, figures binary, texts binary, training binary").groupBy("part").applyInArrow(
-        add, "text_hash long, gain double").groupBy("text_hash").agg(F.sum("gain").alias("gain"))
+        deal, "part long, run long, pairs binary, figures binary, texts binary, training long, keys binary").groupBy(
+        "part").applyInArrow(_weigh, "run long, texts binary, gains binary, keys binary").groupBy(
+        "run").applyInArrow(_add_up, "text_hash long, gain double").groupBy("text_hash").agg(F.sum("gain").alias("gain"))
     return gains.join(copies, "text_hash").select("text_hash", (F.col("gain") / F.col("copies")).alias("gain"))
 
 
@@ -389,6 +430,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                 ["hash", "trained", "used", "model"])
 
     known = stage(counted.mapInArrow(figures, "hash long, trained long, used long, model double"), "word-figures")
+    release(counted)
     by_use = known.groupBy(F.floor(F.log2("used") * 8).alias("class")).agg(
         F.count("*").alias("n"), F.min("used").alias("least")).orderBy(F.desc("class")).collect()
     least, room = math.inf, frequent_words
@@ -408,6 +450,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     common = common[order]
     common_pairs = docs.sparkSession.sparkContext.broadcast(
         _common_pairs(texts, common, np.append(top["model"].to_numpy(), end_model)[order]))
+    # Written on their own, so that the shuffle of all pairs is gone before anything else is written.
+    pair_gains = stage(_pair_gains(texts, used // PART_PAIRS + 1, common, sent, frequent), "pair-gains")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, trained, by_model = frequent.value
@@ -415,7 +459,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         by_model = by_model - np.log10(trained / PRIOR + 1)
         known_pairs, gains = common_pairs.value
         for batch in batches:
-            for run in runs(batch.column(1)):
+            for run in runs(batch.column(1), RUN_BYTES):
                 words, n = run.words(), run.last - run.first
                 codes, of = words.hashes().view(np.int64), words.texts()
                 at = np.minimum(np.searchsorted(hashes, codes), max(len(hashes) - 1, 0))
@@ -453,7 +497,6 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
             F.sum(F.when(F.col("trained") > 0, F.col("times")).otherwise(0)).alias("more_known"),
             F.sum(F.col("times") * F.log10(F.col("trained") + 1)).alias("more_base"),
             F.sum(F.col("times") * (F.col("by_model") - F.log10(F.col("trained") / PRIOR + 1))).alias("more_model")))
-    pair_gains = _pair_gains(texts, used // PART_PAIRS + 1, common, sent, frequent)
     total = F.col("model") + F.coalesce("more_model", F.lit(0.0)) + F.coalesce("gain", F.lit(0.0)) + (
         end_model - math.log10(ends / PRIOR + 1))
     return scored.drop("rest").join(rare, "row", "left").join(pair_gains, "text_hash", "left").select(
