@@ -321,7 +321,7 @@ def _weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     new[starts] = True
     new = np.flatnonzero(new)
     bounds = np.append(np.searchsorted(new, starts), len(new)).tolist()
-    columns = [texts[new], np.add.reduceat(gains, new).astype(np.float32)]
+    columns = [texts[new], np.add.reduceat(gains, new)]
     yield pa.RecordBatch.from_arrays(
         [blocks["run"].combine_chunks(), *[pa.array([c[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
                                            for c in columns], blocks["keys"].combine_chunks()],
@@ -332,7 +332,7 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up the gains that all parts sent back for the texts of a run."""
     blocks = pa.Table.from_batches(batches)
     keys = np.frombuffer(blocks["keys"].drop_null()[0].as_buffer(), np.int64)
-    texts, gains = (np.frombuffer(b"".join(blocks[name].to_pylist()), kind) for name, kind in (("texts", np.uint16), ("gains", np.float32)))
+    texts, gains = (np.frombuffer(b"".join(blocks[name].to_pylist()), kind) for name, kind in (("texts", np.uint16), ("gains", float)))
     yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.bincount(texts, gains, len(keys)))], ["text_hash", "gain"])
 
 
